@@ -28,6 +28,14 @@ def score(df: DataFrame, actual: str = "rating", predicted: str = "prediction",
     return df.agg(*error_metrics(actual, predicted, copies))
 
 
+def grouped_errors(df: DataFrame, keys: list[str], copies: str | None = "copies") -> DataFrame:
+    """Per key: n_rows, rmse and mae of rating against prediction, null when any row of
+    the group is unscored."""
+    w = copies if copies and copies in df.columns else None
+    out = df.groupBy(*keys).agg(*error_metrics("rating", "prediction", w))
+    return out.select(*keys, "n_rows", "rmse", "mae")
+
+
 def predict(rows: DataFrame, model: EffectModel, effects: list[str] | None = None, i: int = 0,
             user_rows: int | None = None) -> DataFrame:
     """Adds ``prediction`` = mu + the named effects (all by default), unclipped.

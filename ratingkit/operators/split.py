@@ -192,3 +192,56 @@ def split_stage(df: DataFrame, p: float, seed: str, test_side: str, copies: str
 def dev_rows(stage: DataFrame, columns: list[str], copies: str = "copies") -> DataFrame:
     """The training side of a stage, compacted again (moved-back and undrawn copies merge)."""
     return compact(stage.where(F.col("side") == "dev").select(*columns, copies), columns, copies)
+
+
+def approx_quartiles(df: DataFrame, column: str = "rating", rank_error: float = 0.001) -> DataFrame:
+    """Approximate 0, 25, 50, 75 and 100% quantiles: q, value.
+
+    Inner quantiles come from Spark's mergeable quantile sketch with ten times the
+    accuracy the stated rank error needs, so each value is an input value whose rank lies
+    within ``rank_error``·n of q·n; the extremes are the exact minimum and maximum.
+    """
+    accuracy = int(math.ceil(10 / rank_error))
+    v = F.col(column)
+    row = df.where(v.isNotNull()).agg(
+        F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("mid"),
+    )
+    return row.select(F.inline(F.array(
+        F.struct(F.lit(0.0).alias("q"), F.col("lo").cast("double").alias("value")),
+        F.struct(F.lit(0.25).alias("q"), F.col("mid")[0].cast("double").alias("value")),
+        F.struct(F.lit(0.5).alias("q"), F.col("mid")[1].cast("double").alias("value")),
+        F.struct(F.lit(0.75).alias("q"), F.col("mid")[2].cast("double").alias("value")),
+        F.struct(F.lit(1.0).alias("q"), F.col("hi").cast("double").alias("value")),
+    )))
+
+
+def coverage_violations(source: DataFrame, labelled: DataFrame, columns: list[str] | None = None,
+                        copies: str = "copies") -> DataFrame:
+    """Counts of rows breaking the split laws, one row per check.
+
+    Test-side rows whose user or movie is unseen on the sides it must be known from, and
+    rows of the source and of the labelled table without a counterpart (as multisets).
+    """
+    cols = columns or [c for c in source.columns if c != copies]
+    c = F.col(copies)
+
+    def unseen(test: str, known: list[str], key: str) -> DataFrame:
+        keys = labelled.where(F.col("split").isin(*known)).groupBy(key).agg(F.lit(1).alias("_k"))
+        rows = labelled.where(F.col("split") == test).join(keys, key, "left_anti")
+        return rows.agg(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("violations"))
+
+    checks = [
+        ("validation_user_unseen", unseen("validation", ["train"], "userId")),
+        ("validation_movie_unseen", unseen("validation", ["train"], "movieId")),
+        ("holdout_user_unseen", unseen("holdout", ["train", "validation"], "userId")),
+        ("holdout_movie_unseen", unseen("holdout", ["train", "validation"], "movieId")),
+    ]
+    signed = source.select(*cols, c.alias("_d")).unionByName(labelled.select(*cols, (-c).alias("_d")))
+    diff = signed.groupBy(*cols).agg(F.sum("_d").alias("_d"))
+    checks.append(("rows_changed", diff.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("violations"))))
+    out = None
+    for name, df in checks:
+        part = df.select(F.lit(name).alias("check"), "violations")
+        out = part if out is None else out.unionByName(part)
+    return out

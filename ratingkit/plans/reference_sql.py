@@ -288,3 +288,26 @@ HOLDOUT_SCORE_SQL = _FINAL_CTES + _metrics("final_pred")
 
 HOLDOUT_PREDICTIONS_SQL = _FINAL_CTES + """
 SELECT userId, movieId, timestamp, rating, genres, movieYear, prediction, prediction - rating AS error FROM final_pred"""
+
+# Query name -> statement, for every job whose result plain SQL can state.
+ORACLES = {
+    "enrich_ratings": ENRICH_RATINGS_SQL,
+    "stratum_breaks": STRATUM_BREAKS_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "cold_start_repair": COLD_START_REPAIR_SQL,
+    "moved_back_rows": MOVED_BACK_ROWS_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "three_way_split": THREE_WAY_SPLIT_SQL,
+    "global_mean": GLOBAL_MEAN_SQL,
+    "mean_baseline": MEAN_BASELINE_SQL,
+    "item_effect": ITEM_EFFECT_SQL,
+    "user_effect": USER_EFFECT_SQL,
+    "category_effect": CATEGORY_EFFECT_SQL,
+    "year_effect": YEAR_EFFECT_SQL,
+    "model_ladder": MODEL_LADDER_SQL,
+    "lambda_sweep": LAMBDA_SWEEP_SQL,
+    "best_lambda": BEST_LAMBDA_SQL,
+    "final_refit": FINAL_REFIT_SQL,
+    "holdout_score": HOLDOUT_SCORE_SQL,
+    "holdout_predictions": HOLDOUT_PREDICTIONS_SQL,
+}

@@ -51,6 +51,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
+    local = _local(path)
+    if local is not None:
+        return os.path.exists(local)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as Parquet, replacing what is at ``path``. The commit is atomic per job."""
     w = df.write.mode("overwrite")

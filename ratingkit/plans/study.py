@@ -92,9 +92,11 @@ class RatingStudy:
         if not store.exists(self.spark, path):
             store.write_table(build(), path)
             df = store.read_table(self.spark, path)
-            info = {"rows": df.count()}
             if "copies" in stats:
-                info["max_copies"] = int(df.agg(F.max("copies")).first()[0] or 0)
+                row = df.agg(F.count(F.lit(1)), F.max("copies")).first()
+                info = {"rows": int(row[0]), "max_copies": int(row[1] or 0)}
+            else:
+                info = {"rows": df.count()}
             meta = self._meta()
             meta[name] = info
             store.write_json(self.spark, self._meta_path, meta)
@@ -148,21 +150,20 @@ class RatingStudy:
         doc = self.scalar("holdout_strata", lambda: asdict(sp.quartile_strata(self.enriched)))
         return sp.Strata(tuple(doc["breaks"]), doc["n_rows"])
 
-    @cached_property
-    def holdout_drawn(self) -> DataFrame:
-        c = self.config
-        return self.stage(
-            "holdout_drawn", lambda: sp.draw(self.enriched, self.holdout_strata, c.holdout_p, c.holdout_seed), ("copies",)
-        )
-
     @cached_property
     def holdout_stage(self) -> DataFrame:
         """Model input with drawn, side ('dev' or 'holdout') and reason of the first stage."""
-        return self.stage("holdout_stage", lambda: sp.repair_cold_start(self.holdout_drawn, "holdout"), ("copies",))
+        c = self.config
 
-    @cached_property
+        def build():
+            drawn = sp.draw(self.enriched, self.holdout_strata, c.holdout_p, c.holdout_seed)
+            return sp.repair_cold_start(drawn, "holdout")
+
+        return self.stage("holdout_stage", build, ("copies",))
+
+    @property
     def dev_input(self) -> DataFrame:
-        return self.stage("dev_input", lambda: sp.dev_rows(self.holdout_stage, ENRICHED_COLUMNS), ("copies",))
+        return sp.dev_rows(self.holdout_stage, ENRICHED_COLUMNS)
 
     @cached_property
     def validation_strata(self) -> sp.Strata:
