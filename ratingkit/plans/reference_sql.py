@@ -289,6 +289,185 @@ HOLDOUT_SCORE_SQL = _FINAL_CTES + _metrics("final_pred")
 HOLDOUT_PREDICTIONS_SQL = _FINAL_CTES + """
 SELECT userId, movieId, timestamp, rating, genres, movieYear, prediction, prediction - rating AS error FROM final_pred"""
 
+
+_CATALOG_YEAR = "SELECT movieId, title, " + release_year_sql("title") + " AS movieYear FROM movie_catalog"
+
+EXTRACT_RELEASE_YEAR_SQL = _CATALOG_YEAR
+
+TITLE_YEAR_ANOMALIES_SQL = (
+    "SELECT movieId, title, " + release_year_sql("title") + " AS movieYear FROM movie_catalog "
+    "WHERE NOT regexp_matches(title, '\\([0-9]{4}\\)$')"
+)
+
+MOVIE_GENRE_TAGS_SQL = """
+SELECT movieId, CAST(coalesce(p, 1) AS INTEGER) AS position, tag
+FROM (
+  SELECT movieId, unnest(CASE WHEN genres IS NULL THEN [NULL] ELSE string_split(genres, '|') END) AS tag,
+         unnest(CASE WHEN genres IS NULL THEN [1] ELSE range(1, len(string_split(genres, '|')) + 1) END) AS p
+  FROM movie_catalog
+)"""
+
+GENRE_ORDER_VARIANTS_SQL = """
+WITH s AS (
+  SELECT genres, array_to_string(list_sort(list_distinct(string_split(genres, '|'))), '|') AS tag_set
+  FROM movie_catalog WHERE genres IS NOT NULL
+)
+SELECT tag_set, count(DISTINCT genres) AS n_variants, count(*) AS n_movies, list_sort(list(DISTINCT genres)) AS variants
+FROM s GROUP BY tag_set HAVING count(DISTINCT genres) >= 2"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*) AS n_rows, count(rating) AS n_rated, count(DISTINCT userId) AS n_users,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM movie_ratings WHERE movieId NOT IN (SELECT movieId FROM movie_catalog) GROUP BY movieId"""
+
+LATEST_RATING_PER_PAIR_SQL = """
+SELECT userId, movieId, arg_max(rating, (timestamp, rating)) AS rating, max(timestamp) AS timestamp,
+       count(*) AS n_versions
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY userId, movieId"""
+
+RATING_QUALITY_REPORT_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT userId, movieId, rating, timestamp FROM movie_ratings)) AS exact_repeat_rows,
+       (SELECT count(*) FROM (SELECT userId, movieId FROM movie_ratings GROUP BY 1, 2 HAVING count(*) > 1)) AS repeated_pairs,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)) AS off_scale_rows,
+       count(*) FILTER (WHERE movieId NOT IN (SELECT movieId FROM movie_catalog)) AS orphan_rows
+FROM movie_ratings"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""
+SELECT userId, count(*) AS n_rows, count(DISTINCT movieId) AS n_movies, avg(rating) AS mean_rating,
+       {utc_date_sql('min(timestamp)')} AS first_date, {utc_date_sql('max(timestamp)')} AS last_date,
+       count(DISTINCT {utc_date_sql('timestamp')}) AS active_days
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY userId"""
+
+MOVIE_POPULARITY_PROFILE_SQL = "WITH " + ENRICHED_CTE + """
+SELECT movieId, any_value(title) AS title, any_value(genres) AS genres, any_value(movieYear) AS movieYear,
+       count(*) AS n_rows, count(DISTINCT userId) AS n_users, avg(rating) AS mean_rating,
+       stddev_samp(rating) AS sd_rating, count(*) / (SELECT count(*) FROM enriched) AS share
+FROM enriched GROUP BY movieId"""
+
+_DEV = "WITH " + SPLIT_CTES
+
+ITEM_MEANS_SQL = _DEV + "\nSELECT movieId, count(*) AS n_rows, avg(rating) AS mean_rating FROM dev GROUP BY movieId"
+USER_MEANS_SQL = _DEV + "\nSELECT userId, count(*) AS n_rows, avg(rating) AS mean_rating FROM dev GROUP BY userId"
+RELEASE_YEAR_MEANS_SQL = _DEV + "\nSELECT movieYear, count(*) AS n_rows, avg(rating) AS mean_rating FROM dev GROUP BY movieYear"
+DAILY_MEANS_SQL = _DEV + "\nSELECT rating_date, count(*) AS n_rows, avg(rating) AS mean_rating FROM dev GROUP BY rating_date"
+
+_DEV_TAGS = _DEV + """,
+dev_tags AS (
+  SELECT unnest(CASE WHEN genres IS NULL THEN [NULL] ELSE string_split(genres, '|') END) AS tag, rating, movieYear
+  FROM dev
+)"""
+
+TAG_STATS_SQL = _DEV_TAGS + """
+SELECT tag, count(*) AS count, avg(rating) AS avg_rating,
+       CAST(row_number() OVER (ORDER BY tag ASC NULLS LAST) AS INTEGER) AS position
+FROM dev_tags GROUP BY tag"""
+
+GENRE_YEAR_MEANS_SQL = _DEV_TAGS + """
+SELECT tag, movieYear, count(*) AS n_rows, avg(rating) AS mean_rating FROM dev_tags GROUP BY tag, movieYear"""
+
+
+def category_error_bars_sql(min_count: int = 50000) -> str:
+    return _DEV + f"""
+SELECT genres, n, avg, se, avg - 2 * se AS lower, avg + 2 * se AS upper,
+       CAST(row_number() OVER (ORDER BY avg, genres ASC NULLS LAST) AS INTEGER) AS position
+FROM (
+  SELECT genres, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) / sqrt(count(*)) AS se
+  FROM dev GROUP BY genres HAVING count(*) >= {min_count}
+)"""
+
+
+CATEGORY_ERROR_BARS_SQL = category_error_bars_sql()
+
+RATING_HISTOGRAM_SQL = _DEV + """,
+b AS (SELECT CAST(ceil(rating / 0.25 - 0.5) AS INTEGER) AS bin FROM dev),
+span AS (SELECT unnest(range(min(bin), max(bin) + 1)) AS bin FROM b)
+SELECT span.bin, span.bin * 0.25 AS center, (SELECT count(*) FROM b WHERE b.bin = span.bin) AS count FROM span"""
+
+SPLIT_SUMMARY_SQL = _DEV + """
+SELECT split, count(*) AS n_rows, count(DISTINCT userId) AS n_users, count(DISTINCT movieId) AS n_movies,
+       avg(rating) AS mean_rating, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM labelled GROUP BY split"""
+
+# Raw text feeds: a line after one leading byte-order mark and one trailing carriage return.
+_CLEAN = "regexp_replace(regexp_replace(line, '^﻿', ''), '\\r$', '')"
+
+_RATING_LINES_CTE = f"""
+rl AS (SELECT line_id, drop_file, line, string_split({_CLEAN}, '::') AS f FROM rating_lines),
+rv AS (
+  SELECT line_id, drop_file,
+         CAST(f[1] AS BIGINT) AS userId, CAST(f[2] AS BIGINT) AS movieId,
+         CAST(f[3] AS DOUBLE) AS rating, CAST(f[4] AS BIGINT) AS timestamp
+  FROM rl
+  WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+    AND regexp_full_match(f[3], '[0-9]+(\\.[0-9]+)?') AND regexp_full_match(f[4], '[0-9]+')
+    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+)"""
+
+LOAD_RATINGS_TEXT_SQL = "WITH " + _RATING_LINES_CTE + "\nSELECT * FROM rv"
+
+_CATALOG_LINES_CTE = f"""
+cl AS (SELECT line_id, line, string_split({_CLEAN}, '::') AS f FROM catalog_lines),
+cv AS (
+  SELECT line_id, CAST(f[1] AS BIGINT) AS movieId, f[2] AS title, CASE WHEN len(f) = 3 THEN f[3] END AS genres
+  FROM cl
+  WHERE len(f) IN (2, 3) AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+)"""
+
+LOAD_CATALOG_TEXT_SQL = "WITH " + _CATALOG_LINES_CTE + "\nSELECT * FROM cv"
+
+APPLY_CATALOG_UPDATE_SQL = "WITH " + _CATALOG_LINES_CTE + """,
+latest AS (SELECT movieId, arg_max(title, line_id) AS title, arg_max(genres, line_id) AS genres FROM cv GROUP BY movieId),
+up AS (SELECT cv.movieId, cv.title, cv.genres FROM cv JOIN (SELECT movieId, max(line_id) AS m FROM cv GROUP BY movieId) x
+       ON cv.movieId = x.movieId AND cv.line_id = x.m)
+SELECT movieId, title, genres, 'update' AS source FROM up
+UNION ALL
+SELECT movieId, title, genres, 'catalog' FROM movie_catalog WHERE movieId NOT IN (SELECT movieId FROM up)"""
+
+MERGE_RATING_DROPS_SQL = "WITH " + _RATING_LINES_CTE + """
+SELECT userId, movieId, rating, timestamp, 'history' AS origin FROM movie_ratings
+UNION ALL
+SELECT userId, movieId, rating, timestamp, 'feed' FROM (
+  SELECT DISTINCT userId, movieId, rating, timestamp FROM rv
+  EXCEPT
+  SELECT userId, movieId, rating, timestamp FROM movie_ratings
+)"""
+
+STREAM_INGEST_RATING_DROPS_SQL = "WITH " + _RATING_LINES_CTE + """
+SELECT min(line_id) AS line_id, arg_min(drop_file, line_id) AS drop_file, userId, movieId, rating, timestamp
+FROM rv GROUP BY userId, movieId, rating, timestamp"""
+
+_KEPT = "WITH " + _RATING_LINES_CTE + """,
+kept AS (
+  SELECT min(line_id) AS line_id, arg_min(drop_file, line_id) AS drop_file, userId, movieId, rating, timestamp,
+         CAST(floor(timestamp / 86400) AS BIGINT) AS rating_day
+  FROM rv GROUP BY userId, movieId, rating, timestamp
+),
+late AS (
+  SELECT *, (date_diff('day', DATE '1970-01-01', strptime(regexp_extract(drop_file, '([0-9]{8})', 1), '%Y%m%d')::DATE)
+             - rating_day) AS late_days
+  FROM kept
+)"""
+
+STREAM_DAILY_MEANS_SQL = _KEPT + """
+SELECT DATE '1970-01-01' + CAST(rating_day AS INTEGER) AS rating_date, count(*) AS n_rows, avg(rating) AS mean_rating
+FROM late WHERE late_days <= 7 GROUP BY rating_day"""
+
+STREAM_LATE_LINE_AUDIT_SQL = _KEPT + """,
+files AS (SELECT drop_file, count(*) AS n_lines FROM rating_lines GROUP BY drop_file),
+valid AS (SELECT drop_file, count(*) AS n_valid FROM rv GROUP BY drop_file),
+k AS (SELECT drop_file, count(*) AS n_kept, count(*) FILTER (WHERE late_days > 1) AS n_late,
+             max(late_days) AS max_late_days FROM late GROUP BY drop_file)
+SELECT files.drop_file, n_lines, coalesce(n_valid, 0) AS n_valid, coalesce(n_valid, 0) - coalesce(n_kept, 0) AS n_resent,
+       coalesce(n_late, 0) AS n_late, CAST(max_late_days AS INTEGER) AS max_late_days
+FROM files LEFT JOIN valid ON files.drop_file = valid.drop_file LEFT JOIN k ON files.drop_file = k.drop_file"""
+
+STREAM_MOVIE_RUNNING_STATS_SQL = """
+SELECT movieId, count(*) AS n_rows, sum(rating) AS sum_rating, avg(rating) AS mean_rating, max(timestamp) AS last_ts
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movieId"""
+
 # Query name -> statement, for every job whose result plain SQL can state.
 ORACLES = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
@@ -310,4 +489,29 @@ ORACLES = {
     "final_refit": FINAL_REFIT_SQL,
     "holdout_score": HOLDOUT_SCORE_SQL,
     "holdout_predictions": HOLDOUT_PREDICTIONS_SQL,
+    "extract_release_year": EXTRACT_RELEASE_YEAR_SQL,
+    "title_year_anomalies": TITLE_YEAR_ANOMALIES_SQL,
+    "movie_genre_tags": MOVIE_GENRE_TAGS_SQL,
+    "genre_order_variants": GENRE_ORDER_VARIANTS_SQL,
+    "orphan_ratings": ORPHAN_RATINGS_SQL,
+    "latest_rating_per_pair": LATEST_RATING_PER_PAIR_SQL,
+    "rating_quality_report": RATING_QUALITY_REPORT_SQL,
+    "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
+    "movie_popularity_profile": MOVIE_POPULARITY_PROFILE_SQL,
+    "item_means": ITEM_MEANS_SQL,
+    "user_means": USER_MEANS_SQL,
+    "release_year_means": RELEASE_YEAR_MEANS_SQL,
+    "daily_means": DAILY_MEANS_SQL,
+    "tag_stats": TAG_STATS_SQL,
+    "genre_year_means": GENRE_YEAR_MEANS_SQL,
+    "category_error_bars": CATEGORY_ERROR_BARS_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "load_ratings_text": LOAD_RATINGS_TEXT_SQL,
+    "load_catalog_text": LOAD_CATALOG_TEXT_SQL,
+    "apply_catalog_update": APPLY_CATALOG_UPDATE_SQL,
+    "merge_rating_drops": MERGE_RATING_DROPS_SQL,
+    "stream_ingest_rating_drops": STREAM_INGEST_RATING_DROPS_SQL,
+    "stream_late_line_audit": STREAM_LATE_LINE_AUDIT_SQL,
+    "stream_movie_running_stats": STREAM_MOVIE_RUNNING_STATS_SQL,
 }

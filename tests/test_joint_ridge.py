@@ -1,0 +1,69 @@
+"""The joint ridge fit against the exact minimizer from dense normal equations."""
+
+import numpy as np
+import pytest
+
+from ratingkit.operators import variants as va
+
+
+def _rows():
+    rng = np.random.default_rng(7)
+    genres = {0: "A|B", 1: "A|B", 2: "B", 3: None, 4: "C", 5: "B|A"}
+    years = {0: 1995, 1: 2000, 2: None, 3: 1995, 4: 2000, 5: 2010}
+    out = []
+    for u in range(25):
+        for m in rng.choice(6, size=rng.integers(1, 6), replace=False):
+            r = float(np.clip(np.round(3 + 0.4 * (m % 3) - 0.3 * (u % 4) + rng.normal(0, 0.7)), 1, 5))
+            out.append((u, int(m), genres[int(m)], years[int(m)], r, 1))
+    # Repeated rows carried as copies, and a hot movie.
+    out.append((0, 0, "A|B", 1995, 5.0, 7))
+    out += [(u, 0, "A|B", 1995, 4.0, 1) for u in range(25, 40)]
+    return out
+
+
+def _exact(rows, lam):
+    keys = {}
+    cols = []
+
+    def idx(block, key):
+        if (block, key) not in keys:
+            keys[(block, key)] = len(cols)
+            cols.append((block, key))
+        return keys[(block, key)]
+
+    design = []
+    for u, m, g, y, r, c in rows:
+        design.append(([idx("movie", m), idx("user", u), idx("genres", g), idx("year", y)], r, c))
+    k = len(cols) + 1
+    A = np.zeros((k, k))
+    b = np.zeros(k)
+    for ix, r, c in design:
+        full = ix + [k - 1]
+        for i in full:
+            b[i] += c * r
+            for j in full:
+                A[i, j] += c
+    A[np.arange(k - 1), np.arange(k - 1)] += lam
+    x = np.linalg.solve(A, b)
+    return {cols[i]: x[i] for i in range(k - 1)}, x[k - 1], A, b
+
+
+def test_joint_ridge_matches_exact_minimizer(spark):
+    rows = _rows()
+    lam = 3.0
+    train = spark.createDataFrame(rows, "userId bigint, movieId bigint, genres string, movieYear int, rating double, copies bigint")
+    fit = va.joint_ridge(train, lam, rel_tol=1e-12, max_iter=300, cut=lambda df: df.checkpoint(eager=True))
+    want, mu, _, _ = _exact(rows, lam)
+    assert fit.mu == pytest.approx(mu, abs=1e-6)
+    got = {}
+    for block, key, value, table in (("movie", "movieId", "b_m", fit.movie), ("user", "userId", "b_u", fit.user),
+                                     ("genres", "genres", "b_g", fit.genres), ("year", "movieYear", "b_y", fit.year)):
+        for r in table.collect():
+            got[(block, r[key])] = r[value]
+    assert set(got) == set(want)
+    worst = max(abs(got[k] - want[k]) for k in want)
+    assert worst < 1e-6
+    objective = va.ridge_objective(train, fit, lam)
+    exact = sum(c * (r - mu - want[("movie", m)] - want[("user", u)] - want[("genres", g)] - want[("year", y)]) ** 2
+                for u, m, g, y, r, c in rows) + lam * sum(v * v for v in want.values())
+    assert objective == pytest.approx(exact, rel=1e-9)
