@@ -1,19 +1,17 @@
-"""Model variants beyond the sequential fit: single-tag genre effects and a joint ridge fit.
+"""Single-tag genre effects: a variant of the sequential fit.
 
-Both work on the movie-level table of a fit (one row per movieId, genres, movieYear with
-row counts and residual sums), so genre and year steps never touch the rating rows again.
+It works on the movie-level table of a fit (one row per movieId, genres, movieYear with
+row counts and residual sums), so the tag step never touches the rating rows again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.columns import split_tags
 from ratingkit.operators.effects import MOVIE_LEVEL
-from ratingkit.operators.joins import broadcast_if_within, maybe_broadcast, null_safe_join
+from ratingkit.operators.joins import broadcast_if_within, null_safe_join
 
 
 def single_tag_effects(level: DataFrame, lam: float = 0.0, residual: str = "R0") -> DataFrame:
@@ -34,181 +32,3 @@ def movie_tag_term(level: DataFrame, tag_effects: DataFrame) -> DataFrame:
     joined = null_safe_join(tags, broadcast_if_within(tag_effects.select("tag", "b_t")), ["tag"], "left")
     return joined.groupBy(*MOVIE_LEVEL).agg(
         F.when(F.count(F.lit(1)) == F.count("b_t"), F.avg("b_t")).alias("b_tag"))
-
-
-@dataclass
-class JointFit:
-    mu: float
-    movie: DataFrame
-    user: DataFrame
-    genres: DataFrame
-    year: DataFrame
-    iterations: int
-    residual: float
-
-
-# Effect blocks of the joint fit: name, key column, value name.
-_BLOCKS = (("movie", "movieId", "b_m"), ("user", "userId", "b_u"), ("genres", "genres", "b_g"), ("year", "movieYear", "b_y"))
-_NULLABLE = {"genres", "movieYear"}
-
-
-def _join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    return null_safe_join(left, right, [key], how) if key in _NULLABLE else left.join(right, key, how)
-
-
-class _Blocks:
-    """Per-block tables (key, n, and vector columns) of the joint ridge system."""
-
-    def __init__(self, tables: dict[str, DataFrame], mu: dict[str, float]):
-        self.tables = tables
-        self.mu = mu
-
-    def dot(self, a: str, b: str) -> float:
-        total = self.mu[a] * self.mu[b]
-        for name, _, _ in _BLOCKS:
-            v = self.tables[name].agg(F.sum(F.col(a) * F.col(b))).first()[0]
-            total += float(v or 0.0)
-        return total
-
-
-def joint_ridge(train: DataFrame, lam: float = 3.0, max_iter: int = 500, rel_tol: float = 1e-11,
-                copies: str = "copies", user_rows: int | None = None, cut=None, init=None) -> JointFit:
-    """Jointly optimal ridge fit of mu + b_m + b_u + b_g + b_y on ``train``.
-
-    Minimizes sum c·(r - mu - b_m - b_u - b_g - b_y)^2 + lam·(sum of squared effects),
-    mu unpenalized, by conjugate gradients on the normal equations with a diagonal
-    (row count + lam) preconditioner. The system is symmetric positive definite for
-    lam > 0, so the iteration converges to the unique minimizer.
-
-    Vectors live in per-effect tables, never on the driver. One product with the system
-    matrix is two passes over ``train``: one joins the user values and sums per movie,
-    the other joins the movie-side values (a movie-level table) and sums per user; the
-    genre, year and mean parts are sums over the movie-level table. ``cut(df)`` writes
-    the small tables of an iteration to keep plans short. ``init`` (movie, user, genres,
-    year tables with b_m, b_u, b_g, b_y) is the starting point. Stops when the residual
-    norm falls below ``rel_tol`` times that of the right-hand side.
-    """
-    cut = cut or (lambda df: df)
-    c = F.col(copies)
-    lam_c = F.lit(float(lam))
-    rows = train.select("userId", *MOVIE_LEVEL, "rating", copies)
-    level = cut(rows.groupBy(*MOVIE_LEVEL).agg(F.sum(c).alias("n"), F.sum(c * F.col("rating")).alias("s")))
-    users = cut(rows.groupBy("userId").agg(F.sum(c).alias("n"), F.sum(c * F.col("rating")).alias("s")))
-    statics = {
-        "movie": level.groupBy("movieId").agg(F.sum("n").alias("n"), F.sum("s").alias("s")),
-        "user": users,
-        "genres": level.groupBy("genres").agg(F.sum("n").alias("n"), F.sum("s").alias("s")),
-        "year": level.groupBy("movieYear").agg(F.sum("n").alias("n"), F.sum("s").alias("s")),
-    }
-    total_n, total_s = level.agg(F.sum("n"), F.sum("s")).first()
-    total_n, total_s = float(total_n), float(total_s)
-    mlevel = level.select(*MOVIE_LEVEL, "n")
-
-    def product(vec: dict[str, DataFrame], mu_v: float) -> tuple[dict[str, DataFrame], float]:
-        """A·v for v given as per-block tables (key, v) and the mean part mu_v."""
-        side = _join(_join(mlevel.join(vec["movie"].withColumnRenamed("v", "vm"), "movieId", "left"),
-                           vec["genres"].withColumnRenamed("v", "vg"), "genres"),
-                     vec["year"].withColumnRenamed("v", "vy"), "movieYear")
-        side = side.select(*MOVIE_LEVEL, "n", "vm", "vg", "vy",
-                           (F.coalesce("vm", F.lit(0.0)) + F.coalesce("vg", F.lit(0.0)) + F.coalesce("vy", F.lit(0.0))).alias("side"))
-        side = cut(side)
-        u_sums = rows.join(maybe_broadcast(vec["user"], user_rows), "userId", "left").groupBy("movieId").agg(
-            F.sum(c * F.coalesce(F.col("v"), F.lit(0.0))).alias("U"))
-        t_sums = rows.join(broadcast_if_within(side.select("movieId", "side")), "movieId", "left").groupBy("userId").agg(
-            F.sum(c * F.coalesce(F.col("side"), F.lit(0.0))).alias("T"))
-        ym = side.join(u_sums, "movieId", "left").select(
-            *MOVIE_LEVEL, "vm", "vg", "vy",
-            (F.col("n") * (F.lit(mu_v) + F.col("side")) + F.coalesce("U", F.lit(0.0))).alias("Y"))
-        ym = cut(ym)
-        out = {
-            "movie": ym.groupBy("movieId").agg((F.sum("Y") + lam_c * F.first("vm")).alias("q")),
-            "genres": ym.groupBy("genres").agg((F.sum("Y") + lam_c * F.first("vg")).alias("q")),
-            "year": ym.groupBy("movieYear").agg((F.sum("Y") + lam_c * F.first("vy")).alias("q")),
-            "user": users.join(vec["user"], "userId", "left").join(t_sums, "userId", "left").select(
-                "userId", (F.col("n") * F.lit(mu_v) + F.coalesce("T", F.lit(0.0))
-                           + (F.col("n") + lam_c) * F.coalesce("v", F.lit(0.0))).alias("q")),
-        }
-        q_mu = float(ym.agg(F.sum("Y")).first()[0] or 0.0)
-        return out, q_mu
-
-    # The mean is unpenalized, so it is eliminated exactly: for effects e the best mean is
-    # (S - a·e)/N with a the row counts, and the effects solve the projected system
-    # (A_ee - a a'/N) e = s_e - a S/N. Projecting out the intercept direction, which every
-    # effect block shares, keeps the system well conditioned.
-    def reduced(vec: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        q, a_v = product(vec, 0.0)
-        shift = a_v / total_n
-        out = {}
-        for name, key, _ in _BLOCKS:
-            base = statics[name].select(key, "n")
-            out[name] = _join(q[name], base, key).select(key, (F.col("q") - F.col("n") * F.lit(shift)).alias("q"))
-        return out
-
-    def diag() -> F.Column:
-        return F.col("n") + lam_c - F.col("n") * F.col("n") / F.lit(total_n)
-
-    tables = {}
-    for name, key, value in _BLOCKS:
-        st = statics[name].select(key, "n", (F.col("s") - F.col("n") * F.lit(total_s / total_n)).alias("s"))
-        if init is not None:
-            start = {"movie": init[0], "user": init[1], "genres": init[2], "year": init[3]}[name]
-            st = _join(st, start.select(key, F.col(value).alias("x")), key)
-        else:
-            st = st.withColumn("x", F.lit(0.0))
-        tables[name] = cut(st.withColumn("x", F.coalesce("x", F.lit(0.0))))
-    ax = reduced({n: tables[n].select(k, F.col("x").alias("v")) for n, k, _ in _BLOCKS})
-    for name, key, _ in _BLOCKS:
-        t = _join(tables[name], ax[name], key).withColumn("r", F.col("s") - F.col("q"))
-        tables[name] = cut(t.select(key, "n", "s", "x", "r", (F.col("r") / diag()).alias("p")))
-    state = _Blocks(tables, {"x": 0.0, "r": 0.0, "p": 0.0, "q": 0.0, "s": 0.0})
-    b_norm = state.dot("s", "s") ** 0.5
-    rz = _rz(state, diag())
-    it = 0
-    res = state.dot("r", "r") ** 0.5
-    for it in range(1, max_iter + 1):
-        if b_norm == 0 or res <= rel_tol * b_norm:
-            it -= 1
-            break
-        q = reduced({n: state.tables[n].select(k, F.col("p").alias("v")) for n, k, _ in _BLOCKS})
-        for name, key, _ in _BLOCKS:
-            state.tables[name] = _join(state.tables[name], q[name], key)
-        alpha = rz / state.dot("p", "q")
-        for name, key, _ in _BLOCKS:
-            t = state.tables[name].select(key, "n", "s", (F.col("x") + alpha * F.col("p")).alias("x"),
-                                          (F.col("r") - alpha * F.col("q")).alias("r"), "p")
-            state.tables[name] = cut(t)
-        res = state.dot("r", "r") ** 0.5
-        rz_new = _rz(state, diag())
-        beta = rz_new / rz
-        rz = rz_new
-        for name, key, _ in _BLOCKS:
-            t = state.tables[name].select(key, "n", "s", "x", "r", (F.col("r") / diag() + beta * F.col("p")).alias("p"))
-            state.tables[name] = cut(t)
-    a_x = sum(float(state.tables[n].agg(F.sum(F.col("n") * F.col("x"))).first()[0] or 0.0) for n, _, _ in _BLOCKS)
-    mu = (total_s - a_x) / total_n
-    out = {name: state.tables[name].select(key, F.col("x").alias(value)) for name, key, value in _BLOCKS}
-    return JointFit(mu, out["movie"], out["user"], out["genres"], out["year"], it,
-                    res / b_norm if b_norm else 0.0)
-
-
-def _rz(state: _Blocks, d: F.Column) -> float:
-    """r · (D^-1 r) for the diagonal preconditioner D."""
-    total = 0.0
-    for name, _, _ in _BLOCKS:
-        v = state.tables[name].agg(F.sum(F.col("r") * F.col("r") / d)).first()[0]
-        total += float(v or 0.0)
-    return total
-
-
-def ridge_objective(train: DataFrame, fit: JointFit, lam: float, copies: str = "copies") -> float:
-    """The penalized squared error of a joint fit on ``train``."""
-    c = F.col(copies)
-    rows = train.join(fit.movie, "movieId", "left").join(fit.user, "userId", "left")
-    rows = null_safe_join(null_safe_join(rows, fit.genres, ["genres"]), fit.year, ["movieYear"])
-    err = F.col("rating") - (F.lit(fit.mu) + F.col("b_m") + F.col("b_u") + F.col("b_g") + F.col("b_y"))
-    sse = rows.agg(F.sum(c * err * err)).first()[0]
-    pen = 0.0
-    for df, v in ((fit.movie, "b_m"), (fit.user, "b_u"), (fit.genres, "b_g"), (fit.year, "b_y")):
-        pen += df.agg(F.sum(F.col(v) * F.col(v))).first()[0] or 0.0
-    return float(sse + lam * pen)
-

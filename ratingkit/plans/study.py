@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ratingkit.operators import effects as fx
 from ratingkit.operators import evaluation as ev
 from ratingkit.operators import split as sp
-from ratingkit.operators.enrich import ENRICHED_COLUMNS, enrich_ratings
+from ratingkit.operators.enrich import ENRICHED_COLUMNS, RECORD_COLUMNS, enrich_ratings, enrich_records
 from ratingkit.operators.joins import compact, expand
 from ratingkit.plans import store
 from ratingkit.sources.tables import CATALOG, RATINGS, read_catalog, read_ratings, table_path
@@ -143,7 +143,11 @@ class RatingStudy:
     @cached_property
     def enriched(self) -> DataFrame:
         """The model input, compact: identical rows once, with their count of copies."""
-        return self.stage("enriched", lambda: compact(self.enriched_rows(), ENRICHED_COLUMNS), ("copies",))
+        def build():
+            rated = self.ratings().where(F.col("rating").isNotNull())
+            return enrich_records(compact(rated, list(RECORD_COLUMNS)), self.catalog())
+
+        return self.stage("enriched", build, ("copies",))
 
     @cached_property
     def holdout_strata(self) -> sp.Strata:
@@ -152,18 +156,18 @@ class RatingStudy:
 
     @cached_property
     def holdout_stage(self) -> DataFrame:
-        """Model input with drawn, side ('dev' or 'holdout') and reason of the first stage."""
-        c = self.config
-
-        def build():
-            drawn = sp.draw(self.enriched, self.holdout_strata, c.holdout_p, c.holdout_seed)
-            return sp.repair_cold_start(drawn, "holdout")
+        """Model input with drawn, side ('dev' or 'holdout') and reason of the first stage.
 
-        return self.stage("holdout_stage", build, ("copies",))
+        The draw is written before the repair reads it three times (undrawn users,
+        undrawn movies, drawn rows), so its ranking window runs once.
+        """
+        c = self.config
+        drawn = self.stage("holdout_drawn", lambda: sp.draw(self.enriched, self.holdout_strata, c.holdout_p, c.holdout_seed))
+        return self.stage("holdout_stage", lambda: sp.repair_cold_start(drawn, "holdout"), ("copies",))
 
-    @property
+    @cached_property
     def dev_input(self) -> DataFrame:
-        return sp.dev_rows(self.holdout_stage, ENRICHED_COLUMNS)
+        return self.stage("dev_input", lambda: sp.dev_rows(self.holdout_stage, ENRICHED_COLUMNS))
 
     @cached_property
     def validation_strata(self) -> sp.Strata:
@@ -174,11 +178,9 @@ class RatingStudy:
     def validation_stage(self) -> DataFrame:
         c = self.config
 
-        def build():
-            drawn = sp.draw(self.dev_input, self.validation_strata, c.validation_p, c.validation_seed)
-            return sp.repair_cold_start(drawn, "validation")
-
-        return self.stage("validation_stage", build, ("copies",))
+        drawn = self.stage("validation_drawn", lambda: sp.draw(
+            self.dev_input, self.validation_strata, c.validation_p, c.validation_seed))
+        return self.stage("validation_stage", lambda: sp.repair_cold_start(drawn, "validation"), ("copies",))
 
     @cached_property
     def split(self) -> DataFrame:

@@ -4,6 +4,7 @@ Runs on the smallest scale and on the copy of the tables with nulls, repeated ro
 repeated keys.
 """
 
+import decimal
 import math
 import os
 
@@ -28,7 +29,7 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (int, float)):
+    if isinstance(v, (int, float, decimal.Decimal)):
         return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
