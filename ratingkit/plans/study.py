@@ -25,7 +25,7 @@ from ratingkit.operators import split as sp
 from ratingkit.operators.enrich import ENRICHED_COLUMNS, RECORD_COLUMNS, enrich_ratings, enrich_records
 from ratingkit.operators.joins import compact, expand
 from ratingkit.plans import store
-from ratingkit.sources.tables import CATALOG, RATINGS, read_catalog, read_ratings, table_path
+from ratingkit.sources.tables import CATALOG, CATALOG_LINES, RATING_LINES, RATINGS, read_catalog, read_ratings, table_path
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class StudyConfig:
 
 def _fingerprint(data_dir: str, config: StudyConfig) -> str:
     parts = [os.path.abspath(data_dir), json.dumps(asdict(config), sort_keys=True)]
-    for name in (RATINGS, CATALOG):
+    for name in (RATINGS, CATALOG, RATING_LINES, CATALOG_LINES):
         path = table_path(data_dir, name)
         for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
             for f in sorted(files):

@@ -103,7 +103,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Reads '::' text files line by line with an explicit one-column schema.
 
     The text source does no quote handling, so a title that starts with '"' stays one
-    field. Returns the file name and the raw line.
+    field. Returns the file's base name and the raw line.
     """
     df = spark.read.schema(LINE_SCHEMA).text(path)
-    return df.select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    return df.select(name.alias("source_file"), F.col("value").alias("line"))
+
+
+def read_rating_files(spark: SparkSession, path: str) -> Parsed:
+    """Typed ratings and a quarantine from '::' drop files on disk.
+
+    Each line keeps its file name as drop_file; the parse is ``parse_rating_lines``.
+    """
+    lines = read_text_lines(spark, path).withColumnRenamed("source_file", "drop_file")
+    return parse_rating_lines(lines)
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> Parsed:
+    """Typed movie rows and a quarantine from '::' catalog files on disk."""
+    return parse_catalog_lines(read_text_lines(spark, path).withColumnRenamed("source_file", "catalog_file"))

@@ -75,3 +75,27 @@ def test_no_python_udf_in_year_plan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert df.select(F.col("y")).first()[0] == 1995
+
+
+def test_text_files_round_trip(spark, data_root, workdir):
+    import os
+
+    from ratingkit.sources.tables import read_catalog, read_ratings
+    from ratingkit.sources.text import read_catalog_files, read_rating_files
+
+    folder = os.path.join(data_root, "sf0.001")
+    # Negative off-scale ratings are not valid feed records, so they stay out of the round trip.
+    ratings = read_ratings(spark, folder).where("rating >= 0")
+    line = F.concat_ws("::", "userId", "movieId", F.col("rating").cast("string"), "timestamp")
+    ratings.select(line.alias("value")).coalesce(2).write.text(os.path.join(workdir, "ratings"))
+    parsed = read_rating_files(spark, os.path.join(workdir, "ratings"))
+    back = parsed.valid.select("userId", "movieId", "rating", "timestamp")
+    assert parsed.quarantine.count() == 0
+    assert back.exceptAll(ratings).count() == 0 and ratings.exceptAll(back).count() == 0
+
+    catalog = read_catalog(spark, folder).where("genres is not null")
+    cat_line = F.concat_ws("::", F.col("movieId").cast("string"), "title", "genres")
+    catalog.select(cat_line.alias("value")).coalesce(1).write.text(os.path.join(workdir, "catalog"))
+    cat = read_catalog_files(spark, os.path.join(workdir, "catalog"))
+    got = cat.valid.select("movieId", "title", "genres")
+    assert got.exceptAll(catalog).count() == 0 and catalog.exceptAll(got).count() == 0

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from ratingkit.plans import jobs
+from ratingkit.plans import jobs, learners, streams
 from ratingkit.plans.reference_sql import ORACLES
 
 TABLES = ("movie_ratings", "movie_catalog", "rating_lines", "catalog_lines")
@@ -55,7 +55,8 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, folder, name):
-    df = getattr(jobs, name)(spark, folder)
+    module = next(m for m in (jobs, streams, learners) if hasattr(m, name))
+    df = getattr(module, name)(spark, folder)
     con = _duck(folder)
     ref = con.sql(ORACLES[name])
     cols = list(ref.columns)

@@ -77,7 +77,7 @@ def test_histograms(spark):
     assert got[2] == 1 and got[3] == 1 and got[20] == 2 and sum(got.values()) == 4
     assert len(got) == 19
     vals = spark.createDataFrame([(float(v),) for v in [1.0, 2.0, 2.0, 5.0]], "v double")
-    h = value_histogram(vals, "v", 30).collect()
+    h = sorted(value_histogram(vals, "v", 30).collect(), key=lambda r: r.bin)
     assert len(h) == 30 and sum(r["count"] for r in h) == 4 and h[0]["count"] == 1
     same = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     assert [tuple(r) for r in value_histogram(same, "v", 30).collect()] == [(0, 3.0, 2)]
