@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,25 +81,38 @@ def lambda_sweep(train: DataFrame, validation: DataFrame, mu: float, lams=LAMBDA
                  user_rows: int | None = None, persist=None) -> DataFrame:
     """Validation RMSE of the regularized four-effect model for each penalty.
 
-    Every penalty is its own fit, but all of them share the three scans of ``train`` and
-    one scan of ``validation``: each effect table carries one value column per penalty.
+    Every penalty is its own fit, but all of them share the three scans of ``train``:
+    each effect table carries one value column per penalty. Scoring packs those columns
+    into one array per effect, adds the arrays element-wise and explodes the squared
+    errors into a grouped sum keyed by penalty, which stays narrow however many
+    penalties there are. A row missing any effect makes every penalty's RMSE null.
     """
+    spark = validation.sparkSession
     kwargs = {} if persist is None else {"persist": persist}
     model = fit_sequential(train, mu, lams, 4, copies, user_rows=user_rows, **kwargs)
-    joined = attach_effects(validation, model, user_rows=user_rows)
-    w = F.col(copies)
-    effects = model.effect_names()
-    aggs = [F.sum(w).alias("n")]
-    for i in range(len(model.lams)):
-        p = prediction(model, effects, i)
-        err = F.col("rating") - p
-        aggs += [F.sum(F.when(p.isNull(), w).otherwise(0)).alias(f"u{i}"), F.sum(w * err * err).alias(f"sq{i}")]
-    totals = joined.agg(*aggs)
+    vals = [f"v{i}" for i in range(len(model.lams))]
+    packed = EffectModel(model.mu, (0.0,), counts=model.counts)
+    for name, table in model.tables.items():
+        key = table.columns[0]
+        packed.tables[name] = table.select(key, F.array(*[F.col(v) for v in vals]).alias("v0"))
+    joined = attach_effects(validation.select("userId", "movieId", "genres", "movieYear", "rating", copies), packed,
+                            user_rows=user_rows)
+    arrays = [F.col(f"{name}_v0") for name in packed.effect_names()]
+    total = arrays[0]
+    for a in arrays[1:]:
+        total = F.zip_with(total, a, lambda x, y: x + y)
+    rating = F.col("rating")
+    err = F.transform(total, lambda p: (rating - (p + F.lit(model.mu))) * (rating - (p + F.lit(model.mu))))
+    exploded = joined.select(F.col(copies).alias("_c"), F.posexplode_outer(err).alias("_i", "_e"))
+    sums = exploded.groupBy("_i").agg(F.sum(F.col("_c") * F.col("_e")).alias("sq"), F.sum("_c").alias("n")).collect()
+    by_index = {r["_i"]: (r["sq"], r["n"]) for r in sums}
+    unscored = by_index.get(None, (None, 0))[1]
     rows = []
     for i, lam in enumerate(model.lams):
-        ok = (F.col(f"u{i}") == 0) & (F.col("n") > 0)
-        rows.append(F.struct(F.lit(float(lam)).alias("lam"), F.when(ok, F.sqrt(F.col(f"sq{i}") / F.col("n"))).alias("rmse")))
-    return totals.select(F.inline(F.array(*rows)))
+        sq, n = by_index.get(i, (None, 0))
+        ok = unscored == 0 and n > 0 and sq is not None
+        rows.append((float(lam), math.sqrt(sq / n) if ok else None))
+    return spark.createDataFrame(rows, "lam double, rmse double")
 
 
 def best_lambda(sweep: DataFrame) -> DataFrame:
