@@ -50,15 +50,18 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     Rating range and timestamp size are not checked; resent identical lines all stay.
     """
     keep = [c for c in lines.columns if c != line_col]
-    f = _fields(clean_line(line_col))
-    typed = lines.select(
+    # The split is computed once per line; each field is then read from it once.
+    split = lines.select(*keep, F.col(line_col), _fields(clean_line(line_col)).alias("_f"))
+    split = split.select(*keep, F.col(line_col), F.size("_f").alias("_n"),
+                         *[F.get(F.col("_f"), i).alias(f"_f{i}") for i in range(4)])
+    typed = split.select(
         *keep,
         F.col(line_col),
-        F.size(f).alias("_n"),
-        parse_bigint(F.get(f, 0)).alias("userId"),
-        parse_bigint(F.get(f, 1)).alias("movieId"),
-        parse_decimal_rating(F.get(f, 2)).alias("rating"),
-        parse_bigint(F.get(f, 3)).alias("timestamp"),
+        "_n",
+        parse_bigint("_f0").alias("userId"),
+        parse_bigint("_f1").alias("movieId"),
+        parse_decimal_rating("_f2").alias("rating"),
+        parse_bigint("_f3").alias("timestamp"),
     )
     ok = (
         (F.col("_n") == 4)
@@ -82,15 +85,16 @@ def parse_catalog_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     colons, spaces and non-ASCII letters exactly.
     """
     keep = [c for c in lines.columns if c != line_col]
-    f = _fields(clean_line(line_col))
-    n = F.size(f)
-    typed = lines.select(
+    split = lines.select(*keep, F.col(line_col), _fields(clean_line(line_col)).alias("_f"))
+    split = split.select(*keep, F.col(line_col), F.size("_f").alias("_n"),
+                         *[F.get(F.col("_f"), i).alias(f"_f{i}") for i in range(3)])
+    typed = split.select(
         *keep,
         F.col(line_col),
-        n.alias("_n"),
-        parse_bigint(F.get(f, 0)).alias("movieId"),
-        F.get(f, 1).alias("title"),
-        F.when(n == 3, F.get(f, 2)).alias("genres"),
+        "_n",
+        parse_bigint("_f0").alias("movieId"),
+        F.col("_f1").alias("title"),
+        F.when(F.col("_n") == 3, F.col("_f2")).alias("genres"),
     )
     ok = F.col("_n").isin(2, 3) & F.col("movieId").isNotNull()
     typed = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
