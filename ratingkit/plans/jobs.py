@@ -20,6 +20,7 @@ from ratingkit.operators import quality as qa
 from ratingkit.operators import split as sp
 from ratingkit.operators.effects import EFFECTS, attach_effects, effect_rows, prediction
 from ratingkit.operators.enrich import ENRICHED_COLUMNS, movie_attributes
+from ratingkit.operators.joint import joint_ridge_effects
 from ratingkit.operators.recommend import top_k_unrated, top_per_tag
 from ratingkit.operators.smooth import local_quadratic
 from ratingkit.plans.study import RatingStudy, study_for
@@ -340,6 +341,23 @@ def regularized_effects(spark: SparkSession, data_dir: str, lam: float = 3.0) ->
     return effect_rows(_study(spark, data_dir).regularized_effects(lam))
 
 
+def joint_additive_effects(spark: SparkSession, data_dir: str, lam: float = 3.0) -> DataFrame:
+    """The jointly optimal ridge fit of mu and the four effects on train, at one penalty.
+
+    Where the sequential fit estimates each effect once on the residual of the earlier
+    ones, this solves the whole penalized least-squares problem, so no effect absorbs
+    what another explains better. The table is written once per penalty and reused.
+    """
+    st = _study(spark, data_dir)
+    train = st.train.select("userId", "movieId", "genres", "movieYear", "rating", "copies")
+
+    def build():
+        effects, _ = joint_ridge_effects(train, lam)
+        return effects
+
+    return st.stage(f"joint_effects_{int(round(lam * 1000))}", build)
+
+
 def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE and MAE of the five nested unregularized models."""
     return _study(spark, data_dir).ladder
