@@ -47,6 +47,29 @@ def map_stream(df: DataFrame, schema: str, function: Callable[[Iterator[tuple]],
     return df.mapInArrow(run, schema)
 
 
+def filter_texts(df: DataFrame, column: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+    """The rows of `df` whose text is `wanted`, with all columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([wanted(t.as_py()) for t in batch.column(place)], pa.bool_()))
+
+    place = df.columns.index(column)
+    return df.mapInArrow(run, df.schema)
+
+
+def replace_texts(df: DataFrame, column: str, new: Callable[[str | None], str | None]) -> DataFrame:
+    """`df` with another text in `column`; the other columns stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            field = batch.schema.field(place)
+            yield batch.set_column(place, field, pa.array([new(t.as_py()) for t in batch.column(place)], field.type))
+
+    place = df.columns.index(column)
+    return df.mapInArrow(run, df.schema)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema

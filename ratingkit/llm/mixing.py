@@ -49,18 +49,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def plan_mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
-    id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
+    id_column: str = "doc_id", source_column: str = "source", size: Column | None = None,
 ) -> DataFrame:
     """How often to take each document so that the sources reach their targets.
 
-    Returns, per row of `docs`, `row` (a struct of all its columns), size (words), source_size,
-    target and copies. Null text has size 0; a null source is a source of its own. The result
+    Returns, per row of `docs`, `row` (a struct of all its columns), size (by default the words
+    in `text`), source_size, target and copies. Null text has size 0; a null source is a source
+    of its own. The result
     depends on the rows and the seed, not on their order or partitions; rows that agree in id,
     source and size may swap their copies. An empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     sized = docs.select(
-        F.struct("*").alias("row"), F.col(source_column).alias("source"), word_count(text_column).alias("size"),
+        F.struct("*").alias("row"), F.col(source_column).alias("source"), (word_count("text") if size is None else size).alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_column).cast("string")).alias("tie"),
     )
     # A range partition holds neighbours in this order. Saved with their places, they can be

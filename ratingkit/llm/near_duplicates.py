@@ -131,6 +131,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """`docs` with one document of each group of near duplicates, and all columns.
+
+    Rows that repeat an id and its text count once; rows that repeat an id with other texts
+    stay or go together. Rows with a null id stay.
+    """
+    groups = near_duplicates(docs, id_column, text_column, **options)
+    kept = groups.where("kept").select(id_column)
+    named = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column, text_column])
+    return named.select(docs.columns).unionByName(docs.where(F.col(id_column).isNull()))
+
+
 def _likely(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """Pairs whose estimated similarity is `least` or more."""
     side = lambda name: signatures.select(F.col("key").alias(name), F.col("signature").alias(f"{name}_signature"))
