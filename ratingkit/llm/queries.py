@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality
+from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, similar_vectors
 
 #: Relative weights of the sources in a mix, in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -66,3 +66,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return similar_vectors.similar_vectors(read(spark, data_dir, "embeddings"), cosine=0.95)
