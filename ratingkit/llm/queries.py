@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, similar_vectors
+from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, reply_trees, similar_vectors
 
 #: Relative weights of the sources in a mix, in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -71,3 +71,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return similar_vectors.similar_vectors(read(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations as chats and describe what reads back from them: turns, texts
+    to train on and length."""
+    chats = reply_trees.format_branches(reply_trees.chain(conversations))
+    chats = chats.select("tree", "chat", reply_trees.read_turns(F.col("chat")).alias("turns"), reply_trees.read_trained(F.col("chat"), F.col("loss")).alias("trained"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("chat").cast("bigint").alias("formatted_chars"),
+    )
