@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, reply_trees, similar_vectors
+from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, reply_trees, similar_vectors, web_archives
+from ratingkit.llm.scratch import Scratch
 
 #: Relative weights of the sources in a mix, in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -84,3 +85,15 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("chat").cast("bigint").alias("formatted_chars"),
     )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records that read back from them."""
+    scratch = Scratch(spark, "web-archives")
+    pages = read(spark, data_dir, "pages")
+    files = scratch.save(web_archives.write_archives(pages, scratch.new_path()))
+    kind = pages.schema["page_id"].dataType
+    records = web_archives.read_archives(files).drop("payload")
+    return records.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")}).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
