@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, reply_trees, similar_vectors, web_archives
+from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, repeated_passages, reply_trees, similar_vectors, web_archives
 from ratingkit.llm.scratch import Scratch
 
 #: Relative weights of the sources in a mix, in turn.
@@ -97,3 +97,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")}).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its passages of 400 bytes that repeat."""
+    found = repeated_passages.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
