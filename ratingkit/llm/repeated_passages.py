@@ -11,7 +11,8 @@ length counts, the suffixes are sorted by the hash of that string.
 2. Stretches next to each other that chose the same string form a run. Runs that are equal as
    a whole repeat entirely.
 3. Where different runs share their string, one run of each kind is compared stretch by
-   stretch: these are the places where a repeated passage begins or ends.
+   stretch: these are the places where a repeated passage begins or ends. The runs of one
+   string meet in one task, or in several that each take a part of the stretches' hashes.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.arrow import map_rows
+from ratingkit.llm.arrow import map_rows, map_stream
 from ratingkit.llm.hashing import mix, powers, running_sums
 from ratingkit.llm.scratch import Scratch
 
@@ -33,6 +35,8 @@ LENGTH, GRAM = 400, 200
 WIDTH = LENGTH - GRAM + 1
 #: Stretches hashed at once, which bounds the memory for a text of any length.
 BLOCK = 1 << 16
+#: Runs with the same string that one task compares.
+GROUP = 10_000
 #: Batches in which a corpus is added to the arrays.
 BATCHES = 4
 
@@ -98,35 +102,29 @@ def runs(text: bytes) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*out, strict=True)]
 
 
-def stretches(text: bytes, start: int, count: int) -> np.ndarray:
-    """Hashes of `count` stretches from `start` on."""
-    data = np.frombuffer(text, np.uint8, count + LENGTH - 1, start)
-    sums = running_sums(data)
-    return mix((sums[LENGTH:] - sums[:-LENGTH]) * powers(len(data))[1][:count]).view(np.int64)
+def stretches(text: bytes) -> np.ndarray:
+    """Hashes of all stretches of a short text."""
+    sums = running_sums(np.frombuffer(text, np.uint8))
+    return mix((sums[LENGTH:] - sums[:-LENGTH]) * powers(len(text))[1][: len(text) - LENGTH + 1])
 
 
 def _encode(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _map_arrays(df: DataFrame, schema: str, function) -> DataFrame:
-    """Like `map_rows`, for a function that yields whole columns as numpy arrays."""
+def _sample(texts: DataFrame) -> DataFrame:
+    """The runs of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
-            held, size = [], 0
-            for k in range(batch.num_rows):
-                for columns in function(*(c[k].as_py() for c in batch.columns)):
-                    held.append(columns)
-                    size += len(columns[0])
-                    if size > 200_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
-                        held, size = [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [(doc.as_py(), runs(_encode(text.as_py()))) for doc, text in zip(*part.columns, strict=True)]
+                docs = np.repeat([doc for doc, _ in found], [len(columns[0]) for _, columns in found])
+                rest = [np.concatenate(c) for c in zip(*(columns for _, columns in found), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs, *rest)], ["doc", "start", "n", "gram", "whole", "inner"])
 
-    return df.mapInArrow(run, schema)
+    return texts.mapInArrow(run, "doc bigint, start bigint, n bigint, gram bigint, whole bigint, inner boolean")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,11 +141,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = texts.withColumn("doc", F.xxhash64(F.col("id").cast("string"), "text"))
     long_texts = texts.where(F.octet_length("text") >= LENGTH).select("doc", "text")
 
-    def sample(doc, text):
-        columns = runs(_encode(text))
-        yield np.full(len(columns[0]), doc), *columns
-
-    every = scratch.save(_map_arrays(long_texts, "doc bigint, start bigint, n bigint, gram bigint, whole bigint, inner boolean", sample))
+    every = scratch.save(_sample(long_texts))
     levels = SuffixLevels(scratch)
     common = [levels.add(every.where(F.pmod("doc", F.lit(BATCHES)) == k).select("gram", "inner")) for k in range(BATCHES)]
     shared = scratch.save(every.join(reduce(DataFrame.unionByName, common).distinct(), "gram", "left_semi"))
@@ -155,7 +149,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kinds = shared.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.max("inner").alias("inner"), F.min(F.struct("doc", "start", "n")).alias("one"))
     kinds = scratch.save(kinds)
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("inner").alias("any_inner")).where("kinds > 1 or any_inner")
-    unsure = kinds.join(mixed.select("gram"), "gram", "left_semi").select("one.*", "copies")
+    unsure = kinds.join(mixed.select("gram", "kinds"), "gram").select("gram", "kinds", "one.*", "copies")
     parts = _repeated_parts(unsure, long_texts, scratch)
 
     entire = shared.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
@@ -178,23 +172,43 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def _repeated_parts(unsure: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """doc, start and end of what repeats in runs that are not repeated as a whole.
 
-    unsure: one run (doc, start, n) of each kind, with its number of copies.
+    unsure: one run (doc, start, n) of each kind, with its number of copies, its gram and the
+    number of kinds with that gram.
     """
-    wanted = unsure.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "copies")).alias("runs"))
+    run = F.struct("gram", "kinds", "start", "n", (F.col("copies") > 1).alias("copied"))
+    wanted = unsure.groupBy("doc").agg(F.collect_list(run).alias("runs"))
 
-    def compare(doc, text, runs):
+    def cut(doc, text, runs):
         text = _encode(text)
-        for run in runs:
-            start, n = run["start"], run["n"]
-            yield stretches(text, start, n), np.full(n, doc), np.full(n, start), np.arange(start, start + n), np.full(n, run["copies"] > 1)
-
-    hashed = texts.join(wanted, "doc").select("doc", "text", "runs")
-    hashed = scratch.save(_map_arrays(hashed, "hash bigint, doc bigint, run bigint, place bigint, copied boolean", compare))
-    where = F.struct("doc", "place")
-    again = hashed.groupBy("hash").agg(F.max("copied").alias("copied"), F.min(where).alias("x"), F.max(where).alias("y"))
-    again = again.where("copied or x <> y").select("hash")
-    found = hashed.where("not copied").join(again, "hash", "left_semi")
-    return found.groupBy("doc", "run").agg(F.min("place").alias("start"), (F.max("place") + LENGTH).alias("end")).drop("run")
+        for r in runs:
+            tasks = -(-r["kinds"] // GROUP)
+            for task in range(tasks):
+                yield r["gram"], task, tasks, doc, r["start"], r["copied"], text[r["start"] : r["start"] + r["n"] + LENGTH - 1]
+
+    schema = "gram bigint, task bigint, tasks bigint, doc bigint, start bigint, copied boolean, bytes binary"
+    pieces = map_rows(texts.join(wanted, "doc").select("doc", "text", "runs"), schema, cut)
+    grouped = pieces.repartition("gram", "task").sortWithinPartitions("gram", "task")
+    found = scratch.save(map_stream(grouped, "doc bigint, run bigint, first bigint, last bigint", _compare))
+    return found.groupBy("doc", "run").agg(F.min("first").alias("start"), (F.max("last") + LENGTH).alias("end")).drop("run")
+
+
+def _compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """First and last repeated stretch of each run, by groups of rows with one gram and task."""
+    for (_, task, tasks), group in groupby(rows, key=lambda row: row[:3]):
+        group = [(*row[3:6], stretches(row[6])) for row in group]
+        hashes = np.concatenate([g[3] for g in group])
+        size = [len(g[3]) for g in group]
+        run, place = np.repeat(np.arange(len(group)), size), np.concatenate([np.arange(n) for n in size])
+        if tasks > 1:
+            own = hashes % np.uint64(tasks) == task
+            hashes, run, place = hashes[own], run[own], place[own]
+        copied = np.array([g[2] for g in group])
+        _, kind = np.unique(hashes, return_inverse=True)
+        again = np.flatnonzero((np.bincount(kind, 1 + copied[run])[kind] > 1) & ~copied[run])
+        for k, at in zip(*np.unique(run[again], return_index=True), strict=True):
+            doc, start = group[k][:2]
+            last = np.searchsorted(run[again], k, "right") - 1
+            yield doc, start, start + int(place[again[at]]), start + int(place[again[last]])
 
 
 def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:
