@@ -3,16 +3,18 @@
 1. Each distinct set of word shingles gets the minima of `BANDS * ROWS` hash functions. Only
    the low `BITS` bits of each minimum are kept, packed into one signature; the full minima
    serve to form the band keys.
-2. Sets with a band key in common are candidates. Within a band each set is paired with the
-   smallest one only, so that a band of any size gives as many pairs as it has sets.
+2. Sets with a band key in common are candidates. At first each set is paired with one other,
+   the smallest in any of its bands, so that there are no more pairs than sets.
 3. Equal bits of two signatures, less those expected by chance, estimate their similarity.
    Pairs far below the threshold end here; the others are confirmed on the full sets.
 4. A band whose sets are not yet in one component is searched again, for every pair across
-   components, in blocks whose size is bounded.
+   components, in blocks whose size is bounded. Only links that join components leave a task.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def pack(low: np.ndarray) -> bytes:
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity from packed signatures (bytes in the last axis), corrected for the minima
     that agree in their low bits by chance."""
-    differs = np.bitwise_or.reduce((a ^ b).reshape(*np.broadcast_shapes(a.shape, b.shape)[:-1], BITS, -1), axis=-2)
+    differs = np.bitwise_or.reduce((a ^ b).reshape(*np.broadcast_shapes(a.shape, b.shape)[:-1], BITS, a.shape[-1] // BITS), axis=-2)
     equal = 1 - np.bitwise_count(differs).sum(axis=-1, dtype=np.int32) / _HASHES
     chance = 2.0**-BITS
     return (equal - chance) / (1 - chance)
@@ -115,11 +117,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     heads = bands.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("size")).where("size > 1")
     shared = scratch.save(bands.join(heads, "band"))
 
-    least = least_estimate(similarity)
-    first = shared.where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct()
-    links = _confirmed(_likely(first, signatures, least), texts, scratch, similarity, words)
+    members = _members(texts, shared.select("key").distinct(), signatures, words, scratch)
+    compare = _Comparison(similarity)
+    first = shared.where("key <> head").groupBy(F.col("key").alias("b")).agg(F.min("head").alias("a"))
+    side = lambda name: members.select(*[F.col(c).alias(f"{name}_{c}") for c in ("key", "signature", "shingles")])
+    pairs = first.join(side("a"), F.col("a") == F.col("a_key")).join(side("b"), F.col("b") == F.col("b_key")).select(*side("a").columns, *side("b").columns)
+    links = scratch.save(map_rows(pairs, "a bigint, b bigint", compare.pair))
     labels = scratch.save(connected_components(links, scratch))
-    more = _confirmed(_across(shared, labels, signatures, scratch, least), texts, scratch, similarity, words)
+    more = scratch.save(map_stream(_open_bands(shared, labels, members), "a bigint, b bigint", compare.bands))
     groups = labels if more.isEmpty() else connected_components(links.unionByName(more), scratch)
 
     keyed = signed.select("id", "n_shingles", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -143,24 +148,8 @@ def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return named.select(docs.columns).unionByName(docs.where(F.col(id_column).isNull()))
 
 
-def _likely(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """Pairs whose estimated similarity is `least` or more."""
-    side = lambda name: signatures.select(F.col("key").alias(name), F.col("signature").alias(f"{name}_signature"))
-
-    def estimate(a, b, x, y):
-        if estimated_similarity(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) >= least:
-            yield a, b
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_signature", "b_signature")
-    return map_rows(both, "a bigint, b bigint", estimate)
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, scratch: Scratch, similarity: float, words: int) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
-    pairs = scratch.save(pairs)
-    if pairs.isEmpty():
-        return pairs
-    wanted = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+def _members(texts: DataFrame, wanted: DataFrame, signatures: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """key, signature and full set of the sets that share a band with others."""
 
     def compact(text):
         shingles = shingle_hashes(text, words)
@@ -168,55 +157,56 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scratch: Scratch, similarity:
             yield _set_key(shingles), _compact(shingles)
 
     sets = map_rows(texts.select("text"), "key bigint, shingles binary", compact)
-    sets = scratch.save(sets.join(wanted, "key", "left_semi").dropDuplicates(["key"]))
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
-
-    def compare(a, b, x, y):
-        n, m = len(x) // 5, len(y) // 5
-        if min(n, m) >= similarity * max(n, m):
-            common = len(np.intersect1d(_expand(x), _expand(y), assume_unique=True))
-            if common >= similarity * (n + m - common):
-                yield a, b
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
-    links = scratch.save(map_rows(both, "a bigint, b bigint", compare))
-    scratch.drop(sets)
-    return links
+    sets = sets.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    return scratch.save(sets.join(signatures.select("key", "signature"), "key"))
 
 
-def _across(shared: DataFrame, labels: DataFrame, signatures: DataFrame, scratch: Scratch, least: float) -> DataFrame:
-    """Likely pairs within a band whose sets are in different components so far."""
+def _open_bands(shared: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets of bands that hold several components, grouped by pairs of blocks."""
     placed = shared.join(labels.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.select("band", "key", "size", F.coalesce("component", "key").alias("component"))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    left = placed.join(open_bands, "band").join(signatures.select("key", "signature"), "key")
+    several = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
+    left = placed.join(several, "band").join(members, "key")
     # Each set goes to the tasks of all pairs of blocks that hold its own block.
     blocks = F.ceil(F.col("size") / BLOCK)
     left = left.withColumn("block", F.pmod(F.xxhash64("key"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    left = left.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "key", "component", "signature")
-
-    def compare(rows):
-        group, held = None, []
-        for row in rows:
-            if row[:3] != group:
-                yield from _cross_pairs(group, held, least)
-                group, held = row[:3], []
-            held.append(row[3:])
-        yield from _cross_pairs(group, held, least)
-
-    grouped = left.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    return map_stream(grouped, "a bigint, b bigint", compare).distinct()
-
-
-def _cross_pairs(group, rows, least):
-    if len(rows) < 2:
-        return
-    _, i, j = group
-    block, keys, components = (np.array([r[k] for r in rows]) for k in range(3))
-    signatures = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), -1)
-    for at in np.flatnonzero(block == i):
-        other = (block == j) & (components != components[at]) & ((keys > keys[at]) if i == j else True)
-        near = np.flatnonzero(other)
-        if len(near):
-            for k in near[estimated_similarity(signatures[at], signatures[near]) >= least]:
-                yield int(min(keys[at], keys[k])), int(max(keys[at], keys[k]))
+    pair = F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    left = left.select("band", *pair, "block", "key", "component", "signature", "shingles")
+    return left.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+
+
+class _Comparison:
+    """Compares sets by their signatures first, then in full."""
+
+    def __init__(self, similarity: float):
+        self.similarity, self.least = similarity, least_estimate(similarity)
+
+    def similar(self, one: int, others: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        """Which of `others` are linked with set `one`, by their places."""
+        others = others[estimated_similarity(signatures[one], signatures[others]) >= self.least]
+        if not len(others):
+            return others
+        own, sizes = sets[one], np.array([len(sets[k]) for k in others])
+        values = np.concatenate([sets[k] for k in others])
+        there = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        common = np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return others[common >= self.similarity * (len(own) + sizes - common)]
+
+    def pair(self, a, a_signature, a_set, b, b_signature, b_set):
+        signatures = np.frombuffer(a_signature + b_signature, np.uint8).reshape(2, -1)
+        if len(self.similar(0, np.array([1]), signatures, [_expand(a_set), _expand(b_set)])):
+            yield a, b
+
+    def bands(self, rows):
+        for (_, i, j), group in groupby(rows, key=lambda row: row[:3]):
+            block, keys, component, signatures, sets = zip(*(row[3:] for row in group), strict=True)
+            block, component = np.array(block), np.array(component)
+            signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(keys), -1)
+            sets = [_expand(s) for s in sets]
+            for one in np.flatnonzero(block == i):
+                others = np.flatnonzero((block == j) & (component != component[one]))
+                others = others[others > one] if i == j else others
+                for k in self.similar(one, others, signatures, sets):
+                    if component[k] != component[one]:
+                        yield keys[one], keys[k]
+                        component[component == component[k]] = component[one]
