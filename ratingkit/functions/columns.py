@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 
 # An optionally signed run of ASCII digits: what a release year or an id may look like.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,7 +35,7 @@ def release_year(title: str | Column) -> Column:
 
 def has_clean_year_suffix(title: str | Column) -> Column:
     """True when a title ends in '(' four ASCII digits ')' with nothing after it."""
-    return _col(title).rlike(r"\([0-9]{4}\)$")
+    return _col(title).rlike(r"\([0-9]{4}\)\z")
 
 
 def utc_date(epoch_seconds: str | Column) -> Column:
@@ -53,7 +53,7 @@ def parse_bigint(text: str | Column) -> Column:
 def parse_decimal_rating(text: str | Column) -> Column:
     """Digits with at most one '.' between digits, as a double; else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?\z"), t.try_cast("double"))
 
 
 def split_tags(genres: str | Column) -> Column:

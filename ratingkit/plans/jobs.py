@@ -288,8 +288,8 @@ def profile_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = []
     for name in PROFILE_TABLES:
-        table = st.stage(f"profile_{name}", lambda job=jobs[name]: job(spark, data_dir))
-        rows.append((name, st.rows(f"profile_{name}") if st.rows(f"profile_{name}") is not None else table.count()))
+        table = st.stage(name, lambda job=jobs[name]: job(spark, data_dir))
+        rows.append((name, st.rows(name) if st.rows(name) is not None else table.count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
@@ -355,7 +355,7 @@ def joint_additive_effects(spark: SparkSession, data_dir: str, lam: float = 3.0)
         effects, _ = joint_ridge_effects(train, lam)
         return effects
 
-    return st.stage(f"joint_effects_{int(round(lam * 1000))}", build)
+    return st.stage(f"joint_effects_{float(lam)!r}", build)
 
 
 def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,9 +485,11 @@ def residual_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- using the final model -----------------------------------------------------------------
 
 def _movie_part(st: RatingStudy, catalog: DataFrame) -> DataFrame:
-    """Per catalogued movie with all three movie-side final effects: b_m + b_g + b_y."""
+    """The movie-side effects b_m, b_g and b_y of every movie with a final movie effect. An
+    uncatalogued movie has null genres and year, which have effects of their own."""
     model = st.final_effects
     attrs = movie_attributes(catalog).select("movieId", "genres", "movieYear")
+    attrs = model.tables["movie"].select("movieId").join(attrs, "movieId", "left")
     scored = attach_effects(attrs, model, ["movie", "genres", "year"])
     return scored.select(
         "movieId", F.col("movie_v0").alias("b_m"), F.col("genres_v0").alias("b_g"), F.col("year_v0").alias("b_y"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,48 +17,49 @@ _SUCCESS = "_SUCCESS"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only for an unset local session."""
+    """The folder in ``spark.checkpoint.dir``, which is the same for every application that
+    has this setting; without it, the session's own folder, made new for a local session."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root
     master = sc.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="ratingkit-checkpoint-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingkit-checkpoint-"))
+    return sc.getCheckpointDir()
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it knows it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
+    fs, hadoop = _file_system(spark, path)
+    return bool(fs.exists(hadoop))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a table was completely written at ``path`` (its commit marker is there)."""
-    marker = os.path.join(path, _SUCCESS)
-    local = _local(marker)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, os.path.join(path, _SUCCESS))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when anything exists at ``path``."""
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop = _file_system(spark, path)
+    return bool(fs.exists(hadoop) and fs.getFileStatus(hadoop).isDirectory())
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """The full path of a table with its size, number of files and latest change; empty if
+    there is none. The file system sums them up, so the files aren't listed here one by one."""
+    fs, hadoop = _file_system(spark, path)
+    if not fs.exists(hadoop):
+        return ""
+    total, status = fs.getContentSummary(hadoop), fs.getFileStatus(hadoop)
+    return f"{fs.makeQualified(hadoop).toString()}:{total.getLength()}:{total.getFileCount()}:{status.getModificationTime()}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -76,25 +76,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
     """Writes a small JSON document (stage metadata) next to the stage tables."""
-    local = _local(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w") as fh:
-            json.dump(payload, fh)
-        os.replace(tmp, local)
-        return
-    spark.createDataFrame([(json.dumps(payload),)], "doc string").coalesce(1).write.mode("overwrite").text(path)
+    fs, hadoop = _file_system(spark, path)
+    out = fs.create(hadoop, True)
+    try:
+        out.write(bytearray(json.dumps(payload).encode()))
+    finally:
+        out.close()
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    local = _local(path)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local) as fh:
-            return json.load(fh)
-    if not exists(spark, path):
+    """The document at ``path``; None if there is none, or only a part of one after a stop."""
+    fs, hadoop = _file_system(spark, path)
+    if not fs.exists(hadoop):
+        return None
+    source = fs.open(hadoop)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+    try:
+        return json.loads(text)
+    except ValueError:
         return None
-    rows = spark.read.text(path).collect()
-    return json.loads(rows[0][0]) if rows else None

@@ -6,13 +6,14 @@ processes only new files and never counts a file twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratingkit.operators.effects import attach_effects
+from ratingkit.operators.effects import attach_effects, prediction
 from ratingkit.operators.enrich import movie_attributes
+from ratingkit.plans import store
 from ratingkit.plans.study import study_for
 from ratingkit.sources.tables import RATING_LINES, RATINGS, read_catalog, table_path
 from ratingkit.streaming import drops as dr
@@ -23,14 +24,20 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | N
     """A streamable folder for table ``name``: the table folder itself, or the data folder
     with a file-name filter when the table is a single file."""
     path = table_path(data_dir, name)
-    if os.path.isdir(path):
+    if store.is_folder(spark, path):
         return path, None
     return data_dir, os.path.basename(path)
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, monitor=None) -> dr.DropFeed:
-    st = study_for(spark, data_dir)
-    feed = dr.DropFeed(os.path.join(st.root, "streams", name), monitor)
+def _root(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
+    """Where stream ``name`` keeps its progress: by the path of what it reads, so that new
+    files there continue it."""
+    source = hashlib.sha1(table_path(data_dir, table).encode()).hexdigest()[:16]
+    return os.path.join(store.checkpoint_root(spark), "ratingkit-streams", f"{name}-{source}")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> dr.DropFeed:
+    feed = dr.DropFeed(_root(spark, data_dir, "drops", RATING_LINES))
     source, pattern = _source(spark, data_dir, RATING_LINES)
     dr.run_feed(spark, source, feed, pattern)
     return feed
@@ -38,27 +45,26 @@ def _feed(spark: SparkSession, data_dir: str, name: str, monitor=None) -> dr.Dro
 
 def stream_ingest_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines ingested as a stream: parsed, quarantined, resent records dropped."""
-    feed = _feed(spark, data_dir, "feed")
+    feed = _feed(spark, data_dir)
     return dr.kept_ratings(spark, feed)
 
 
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean rating of the ingested drops, lines more than 7 days late set aside
     (their counts per drop file are the side output ``late_counts``)."""
-    feed = _feed(spark, data_dir, "feed")
+    feed = _feed(spark, data_dir)
     return dr.daily_means(spark, feed)
 
 
 def stream_late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drop file: lines, valid, resent and late lines."""
-    feed = _feed(spark, data_dir, "feed")
+    feed = _feed(spark, data_dir)
     return dr.late_line_audit(spark, feed)
 
 
 def stream_movie_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie running count and mean over the rating history read as a stream."""
-    st = study_for(spark, data_dir)
-    root = os.path.join(st.root, "streams", "movie_stats")
+    root = _root(spark, data_dir, "movie_stats", RATINGS)
     source, pattern = _source(spark, data_dir, RATINGS)
     rn.run_movie_stats(spark, source, root, pattern)
     return rn.current_movie_stats(spark, root)
@@ -68,23 +74,7 @@ def stream_new_ratings_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drop file, how many ingested ratings the final model scores and their RMSE."""
     st = study_for(spark, data_dir)
     model = st.final_effects
-    # The frozen model is loaded once per run, as one movie-side table and the user table:
-    # b_m plus the genre and year effects of the movie's catalog attributes (null when
-    # the movie is not catalogued, which the effects treat as a key of their own).
+    rows = dr.kept_ratings(spark, _feed(spark, data_dir))
     attrs = movie_attributes(read_catalog(spark, data_dir)).select("movieId", "genres", "movieYear")
-    movies = model.tables["movie"].select("movieId").join(attrs, "movieId", "left")
-    movie_side = attach_effects(movies, model, ["movie", "genres", "year"]).select(
-        "movieId", (F.col("movie_v0") + F.col("genres_v0") + F.col("year_v0")).alias("_movie_part")).persist()
-    users = model.tables["user"].select("userId", F.col("v0").alias("_b_u")).persist()
-    mu = model.mu
-
-    def monitor(rows: DataFrame) -> DataFrame:
-        joined = rows.join(movie_side, "movieId", "left").join(users, "userId", "left")
-        return joined.withColumn("prediction", F.lit(mu) + F.col("_movie_part") + F.col("_b_u"))
-
-    try:
-        feed = _feed(spark, data_dir, "monitor", monitor)
-    finally:
-        movie_side.unpersist()
-        users.unpersist()
-    return dr.model_error(spark, feed)
+    scored = attach_effects(rows.join(attrs, "movieId", "left"), model, user_rows=model.counts.get("user"))
+    return dr.model_error(scored.withColumn("prediction", prediction(model, model.effect_names())))

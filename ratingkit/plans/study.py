@@ -40,26 +40,19 @@ class StudyConfig:
     goal: float = ev.GOAL_RMSE
 
 
-def _fingerprint(data_dir: str, config: StudyConfig) -> str:
-    parts = [os.path.abspath(data_dir), json.dumps(asdict(config), sort_keys=True)]
-    for name in (RATINGS, CATALOG, RATING_LINES, CATALOG_LINES):
-        path = table_path(data_dir, name)
-        for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-            for f in sorted(files):
-                full = os.path.join(root, f)
-                if os.path.exists(full):
-                    st = os.stat(full)
-                    parts.append(f"{full}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def _fingerprint(spark: SparkSession, data_dir: str, config: StudyConfig) -> str:
+    """Changes with the parameters and with any table that a stage may read."""
+    tables = [store.version(spark, table_path(data_dir, name)) for name in (RATINGS, CATALOG, RATING_LINES, CATALOG_LINES)]
+    return hashlib.sha1(json.dumps([tables, asdict(config)], sort_keys=True).encode()).hexdigest()[:16]
 
 
 _STUDIES: dict[tuple, "RatingStudy"] = {}
 
 
 def study_for(spark: SparkSession, data_dir: str, config: StudyConfig | None = None) -> "RatingStudy":
-    """The study of ``data_dir`` in this Spark application, created on first use."""
+    """The study of ``data_dir`` as its tables are now, shared within a Spark application."""
     config = config or StudyConfig()
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), config)
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, data_dir, config))
     if key not in _STUDIES:
         _STUDIES[key] = RatingStudy(spark, data_dir, config)
     return _STUDIES[key]
@@ -74,7 +67,7 @@ class RatingStudy:
         self.data_dir = data_dir
         self.config = config or StudyConfig()
         self.root = work_dir or os.path.join(
-            store.checkpoint_root(spark), "ratingkit-study", _fingerprint(data_dir, self.config)
+            store.checkpoint_root(spark), "ratingkit-study", _fingerprint(spark, data_dir, self.config)
         )
         self._meta_path = os.path.join(self.root, "_stages.json")
 
@@ -246,7 +239,7 @@ class RatingStudy:
         return model
 
     def regularized_effects(self, lam: float) -> fx.EffectModel:
-        key = f"regularized_{int(round(lam * 1000))}"
+        key = f"regularized_{float(lam)!r}"
         return self._load_or_fit(key, lambda p: fx.fit_sequential(self.train, self.mu, (lam,), persist=p))
 
     @cached_property

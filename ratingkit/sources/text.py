@@ -34,7 +34,7 @@ def clean_line(line: str | F.Column) -> F.Column:
     """Drops one leading byte-order mark and one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
     c = F.regexp_replace(c, "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _fields(line: F.Column) -> F.Column:

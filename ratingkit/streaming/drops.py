@@ -1,25 +1,22 @@
 """Continuous ingestion of rating drop lines, with batch-idempotent side outputs.
 
-The drop feed is read as a file stream with an explicit schema. Each micro-batch is
-handled by ``foreachBatch``:
-
-1. lines are parsed; invalid ones go to a quarantine;
-2. valid records are de-duplicated within the batch (the smallest line_id wins) and
-   against records kept by earlier batches, so a record resent in a later file is not
-   added again; the earlier records are read only for the rating days the batch holds;
-3. kept rows are appended to the rating table, and small per-batch partial aggregates
-   (file audit, daily sums, model error sums) are written next to it.
-
-Every output of batch B goes to its own ``batch_id=B`` folder and is written with
-overwrite, so a batch replayed after a failure replaces its own output instead of adding
-to it; Spark's checkpoint records which batches committed. Final results are sums of the
-partials, hence independent of batch boundaries and restarts.
+The drop feed is read as a file stream with an explicit schema. Each micro-batch writes,
+to its own ``batch_id=B`` folder,
+
+1. the lines that don't parse (a quarantine),
+2. of each record, the line with the smallest line_id in the batch,
+3. the numbers of lines and of valid lines per drop file.
+
+Reading combines the batches: of a record that several batches hold, the line with the
+smallest line_id is kept, and everything else is computed from the kept rows. Results so
+don't depend on the order of files or on where one batch ends and the next begins, and a
+batch never reads what earlier ones wrote. A batch replayed after a failure replaces its own
+output; Spark's checkpoint records which batches committed.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +33,9 @@ DROP_SCHEMA = T.StructType([
 ])
 RECORD = ["userId", "movieId", "rating", "timestamp"]
 
+# A long history is read in few batches, each with many files at once.
+FILES_PER_BATCH = 1000
+
 # Days a kept row may trail its file's date before it counts as late.
 AUDIT_LATE_DAYS = 1
 DAILY_LATE_DAYS = 7
@@ -58,11 +58,9 @@ def late_days() -> F.Column:
 
 @dataclass
 class DropFeed:
-    """Folders of one ingestion: the kept ratings and the per-batch partial tables."""
+    """Folders of one ingestion."""
 
     root: str
-    # Scores kept rows (adds ``prediction``); set for a model-monitoring feed.
-    monitor: Callable[[DataFrame], DataFrame] | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -71,67 +69,24 @@ class DropFeed:
         return os.path.join(self.root, name, f"batch_id={batch_id}")
 
 
-def _earlier_records(spark: SparkSession, feed: DropFeed, batch_id: int, days: list[int]) -> DataFrame | None:
-    path = feed.path("ratings")
-    if not days or not store.path_exists(spark, path):
-        return None
-    kept = spark.read.parquet(path)
-    return kept.where((F.col("batch_id") < batch_id) & F.col("rating_day").isin(days)).select(*RECORD, "rating_day")
-
-
 def process_batch(feed: DropFeed, batch: DataFrame, batch_id: int) -> None:
-    """Parses, de-duplicates and writes one micro-batch and its partial aggregates."""
-    spark = batch.sparkSession
+    """Parses one micro-batch and writes its rows and counts."""
     batch = batch.persist()
     try:
         parsed = parse_rating_lines(batch)
         store.write_table(parsed.quarantine, feed.batch_path("quarantine", batch_id))
-        valid = parsed.valid.withColumn("rating_day", _day(F.col("timestamp"))).persist()
-        first = valid.groupBy(*RECORD, "rating_day").agg(F.min(F.struct("line_id", "drop_file")).alias("_first"))
-        first = first.select(*RECORD, "rating_day", F.col("_first.line_id").alias("line_id"),
-                             F.col("_first.drop_file").alias("drop_file"))
-        days = [r[0] for r in valid.select("rating_day").distinct().collect()]
-        earlier = _earlier_records(spark, feed, batch_id, days)
-        kept = first if earlier is None else first.join(earlier, [*RECORD, "rating_day"], "left_anti")
-        store.write_table(kept.select("line_id", "drop_file", *RECORD, "rating_day"), feed.batch_path("ratings", batch_id))
-        kept = spark.read.parquet(feed.batch_path("ratings", batch_id)).withColumn("_late", late_days()).persist()
-
+        first = parsed.valid.groupBy(*RECORD).agg(F.min(F.struct("line_id", "drop_file")).alias("first"))
+        store.write_table(first.select("first.*", *RECORD), feed.batch_path("ratings", batch_id))
         lines = batch.groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_lines"))
-        n_valid = valid.groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_valid"))
-        kept_stats = kept.groupBy("drop_file").agg(
-            F.count(F.lit(1)).alias("n_kept"),
-            F.sum(F.when(F.col("_late") > AUDIT_LATE_DAYS, 1).otherwise(0)).alias("n_late"),
-            F.max("_late").alias("max_late_days"),
-        )
-        audit = lines.join(n_valid, "drop_file", "left").join(kept_stats, "drop_file", "left")
-        store.write_table(audit, feed.batch_path("audit", batch_id))
-
-        on_time = kept.where(F.col("_late") <= DAILY_LATE_DAYS)
-        daily = on_time.groupBy("rating_day").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-        store.write_table(daily, feed.batch_path("daily", batch_id))
-        late = kept.where(F.col("_late") > DAILY_LATE_DAYS).groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_late"))
-        store.write_table(late, feed.batch_path("daily_late", batch_id))
-
-        if feed.monitor is not None:
-            scored = feed.monitor(kept)
-            err = F.col("rating") - F.col("prediction")
-            ok = F.col("prediction").isNotNull()
-            mon = scored.groupBy("drop_file").agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.sum(F.when(ok, 1).otherwise(0)).alias("n_scored"),
-                F.sum(F.when(ok, err * err)).alias("sse"),
-                F.sum(F.when(ok, F.abs(err))).alias("sae"),
-            )
-            store.write_table(mon, feed.batch_path("monitor", batch_id))
-        kept.unpersist()
-        valid.unpersist()
+        n_valid = parsed.valid.groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_valid"))
+        store.write_table(lines.join(n_valid, "drop_file", "left"), feed.batch_path("lines", batch_id))
     finally:
         batch.unpersist()
 
 
 def drop_stream(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
-    """The drop lines of ``source`` (a folder of Parquet files) as a stream, one file per batch."""
-    reader = spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", 1)
+    """The drop lines of ``source`` (a folder of Parquet files) as a stream."""
+    reader = spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)
@@ -157,10 +112,15 @@ def _read(spark: SparkSession, feed: DropFeed, name: str, schema: str) -> DataFr
 
 
 def kept_ratings(spark: SparkSession, feed: DropFeed) -> DataFrame:
-    """The de-duplicated typed drop rows of all committed batches."""
+    """The typed drop rows of all committed batches, each record once."""
     df = _read(spark, feed, "ratings", "line_id bigint, drop_file string, userId bigint, movieId bigint, "
-                                       "rating double, timestamp bigint, rating_day bigint, batch_id int")
-    return df.select("line_id", "drop_file", *RECORD)
+                                       "rating double, timestamp bigint, batch_id int")
+    first = df.groupBy(*RECORD).agg(F.min(F.struct("line_id", "drop_file")).alias("first"))
+    return first.select("first.*", *RECORD)
+
+
+def _dated(spark: SparkSession, feed: DropFeed) -> DataFrame:
+    return kept_ratings(spark, feed).withColumn("rating_day", _day(F.col("timestamp"))).withColumn("late", late_days())
 
 
 def quarantine(spark: SparkSession, feed: DropFeed) -> DataFrame:
@@ -169,40 +129,34 @@ def quarantine(spark: SparkSession, feed: DropFeed) -> DataFrame:
 
 
 def daily_means(spark: SparkSession, feed: DropFeed) -> DataFrame:
-    """Per UTC rating date with on-time rows: n_rows and mean_rating over all batches."""
-    d = _read(spark, feed, "daily", "rating_day bigint, n bigint, s double, batch_id int")
-    out = d.groupBy("rating_day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    return out.select(F.date_from_unix_date(F.col("rating_day").cast("int")).alias("rating_date"),
-                      F.col("n").cast("bigint").alias("n_rows"), (F.col("s") / F.col("n")).alias("mean_rating"))
+    """Per UTC rating date with on-time rows: n_rows and mean_rating."""
+    on_time = _dated(spark, feed).where(F.col("late") <= DAILY_LATE_DAYS)
+    out = on_time.groupBy("rating_day").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"))
+    return out.select(F.date_from_unix_date(F.col("rating_day").cast("int")).alias("rating_date"), "n_rows", "mean_rating")
 
 
 def late_counts(spark: SparkSession, feed: DropFeed) -> DataFrame:
     """The side output of the daily means: rows set aside as late, per drop file."""
-    d = _read(spark, feed, "daily_late", "drop_file string, n_late bigint, batch_id int")
-    return d.groupBy("drop_file").agg(F.sum("n_late").cast("bigint").alias("n_late"))
+    late = _dated(spark, feed).where(F.col("late") > DAILY_LATE_DAYS)
+    return late.groupBy("drop_file").agg(F.count(F.lit(1)).alias("n_late"))
 
 
 def late_line_audit(spark: SparkSession, feed: DropFeed) -> DataFrame:
     """Per drop file: lines, valid lines, resent lines, late kept lines, largest lateness."""
-    a = _read(spark, feed, "audit", "drop_file string, n_lines bigint, n_valid bigint, n_kept bigint, "
-                                    "n_late bigint, max_late_days bigint, batch_id int")
-    out = a.groupBy("drop_file").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum(F.coalesce("n_valid", F.lit(0))).alias("n_valid"),
-        F.sum(F.coalesce("n_kept", F.lit(0))).alias("n_kept"), F.sum(F.coalesce("n_late", F.lit(0))).alias("n_late"),
-        F.max("max_late_days").alias("max_late_days"))
-    return out.select(
-        "drop_file", F.col("n_lines").cast("bigint"), F.col("n_valid").cast("bigint"),
-        (F.col("n_valid") - F.col("n_kept")).cast("bigint").alias("n_resent"), F.col("n_late").cast("bigint"),
-        F.col("max_late_days").cast("int"))
-
-
-def model_error(spark: SparkSession, feed: DropFeed) -> DataFrame:
-    """Per drop file: rows, scored rows and RMSE/MAE over the scored ones."""
-    m = _read(spark, feed, "monitor", "drop_file string, n_rows bigint, n_scored bigint, sse double, sae double, batch_id int")
-    out = m.groupBy("drop_file").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_scored").alias("n_scored"),
-                                     F.sum("sse").alias("sse"), F.sum("sae").alias("sae"))
-    ok = F.col("n_scored") > 0
-    return out.select("drop_file", F.col("n_rows").cast("bigint"), F.col("n_scored").cast("bigint"),
-                      F.when(ok, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
-                      F.when(ok, F.col("sae") / F.col("n_scored")).alias("mae"))
-
+    lines = _read(spark, feed, "lines", "drop_file string, n_lines bigint, n_valid bigint, batch_id int")
+    lines = lines.groupBy("drop_file").agg(F.sum("n_lines").alias("n_lines"), F.coalesce(F.sum("n_valid"), F.lit(0)).alias("n_valid"))
+    kept = _dated(spark, feed).groupBy("drop_file").agg(
+        F.count(F.lit(1)).alias("n_kept"), F.count_if(F.col("late") > AUDIT_LATE_DAYS).alias("n_late"),
+        F.max("late").cast("int").alias("max_late_days"))
+    out = lines.join(kept, "drop_file", "left")
+    return out.select("drop_file", "n_lines", "n_valid", (F.col("n_valid") - F.coalesce("n_kept", F.lit(0))).alias("n_resent"),
+                      F.coalesce("n_late", F.lit(0)).alias("n_late"), "max_late_days")
+
+
+def model_error(scored: DataFrame) -> DataFrame:
+    """Per drop file: rows, scored rows and RMSE/MAE over the scored ones, from kept rows
+    with a ``prediction``."""
+    err = F.col("rating") - F.col("prediction")
+    return scored.groupBy("drop_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("prediction").alias("n_scored"),
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"))

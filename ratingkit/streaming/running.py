@@ -34,7 +34,7 @@ def running_movie_stats(stream: DataFrame) -> DataFrame:
 
 def run_movie_stats(spark: SparkSession, source: str, root: str, pattern: str | None = None) -> None:
     """Consumes every unprocessed rating file of ``source`` and stops (restartable)."""
-    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", 1000)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     agg = running_movie_stats(reader.parquet(source))
