@@ -22,6 +22,8 @@ from ratingkit.llm.arrow import map_rows, map_stream
 MAGIC = b"\x1f\x8b\x08"
 #: Bytes per file written, per range read and per read call.
 FILE_SIZE, RANGE_SIZE, CHUNK = 1 << 28, 1 << 25, 1 << 18
+#: Tasks that read at a time; further ranges share them.
+MOST_TASKS = 10_000
 #: A payload shorter than this is written again even if another page has the same.
 LEAST_SHARED = 1000
 
@@ -116,7 +118,10 @@ def read_archives(files: DataFrame) -> DataFrame:
     leaves out. Bytes that belong to no record are passed over.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(RANGE_SIZE).cast("bigint")))
-    ranges = files.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", starts.alias("start"))
+    # The rows are few and small, but each stands for much to read: with a number given,
+    # Spark doesn't put them together in one task.
+    ranges = ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)), "path", "start")
     schema = "page_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes bigint, payload binary"
     return map_rows(ranges, schema, lambda path, start: (decode_record(r) for r in range_records(path, start, start + RANGE_SIZE)))
 
