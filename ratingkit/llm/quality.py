@@ -46,7 +46,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = 20, batch: int = 256, rate: float = 0.1, shrink: float = 2e-3) -> GradeModel:
+def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = 20, batch: int = 64, rate: float = 0.1, shrink: float = 2e-3) -> GradeModel:
     """Maximum likelihood by AdaGrad, from the features of each text and its grade.
 
     `shrink` is an L1 penalty per text: without it, the many words of a long text that mean
@@ -56,6 +56,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int
     shares = np.array([(np.sum(grades <= k) + 0.5) / (len(grades) + 1) for k in range(n_grades - 1)])
     thresholds = np.log(shares / (1 - shares))
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-2)
+    seen_cuts = np.full(n_grades - 1, 1e-2)
     for _ in range(epochs):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
@@ -76,7 +77,8 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int
             step = np.zeros(n_grades + 1)
             np.add.at(step, grades[rows] + 1, upper * (1 - upper) / inside)
             np.add.at(step, grades[rows], -lower * (1 - lower) / inside)
-            thresholds = np.maximum.accumulate(thresholds + rate * step[1:-1] / len(rows))
+            seen_cuts += step[1:-1] ** 2
+            thresholds = np.maximum.accumulate(thresholds + rate * step[1:-1] / np.sqrt(seen_cuts))
     return GradeModel(weights.astype(np.float32), thresholds)
 
 
