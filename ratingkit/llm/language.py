@@ -64,7 +64,7 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         total, n = np.zeros(self.weights.shape[1]), 0
         for buckets in _ngrams(text):
-            total += self.weights[buckets].sum(axis=0, dtype=np.float64)
+            total += np.ones(len(buckets), np.float32) @ self.weights.take(buckets, axis=0)
             n += len(buckets)
         # N-grams overlap, so the evidence grows slower than their number.
         margins = total / n**0.5
