@@ -41,10 +41,16 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected grade of every document: 0 toxic, 1 poor, 2 good; kept if likely good."""
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; kept if likely good.
+
+    The model learns from at most `quality.MOST_RATED` labels, chosen by a hash of the id before
+    their texts are looked up, so that no text is shuffled for the others.
+    """
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = labels.select("doc_id", grade.alias("grade")).join(docs.select("doc_id", "text"), "doc_id").where(~held_out())
+    known = labels.select("doc_id", grade.alias("grade")).where(F.col("grade").isNotNull() & ~held_out())
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(quality.MOST_RATED)
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return quality.grade(docs, quality.train(rated, n_grades=3), least_grade=2)
 
 
