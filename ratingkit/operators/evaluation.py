@@ -139,3 +139,50 @@ def model_comparison(spark: SparkSession, ladder: DataFrame, best: DataFrame, fi
         F.col("step").cast("int"), "Regression_Model", F.col("RMSE").cast("double"),
         (F.lit(goal) - F.col("RMSE")).alias("Diff_from_goal"),
     )
+
+
+def score_interval(scored: DataFrame, goal: float, copies: str = "copies") -> DataFrame:
+    """RMSE of the column prediction with an interval of two standard errors: n_rows, n_users,
+    rmse, lower, upper, verdict ('met', 'missed' or 'open' against ``goal``).
+
+    The errors of one user belong together, so users are the sampling units. All but the
+    counts are null if a row has no prediction or there are no rows; the interval and the
+    verdict also with fewer than two users.
+    """
+    c, e = F.col(copies), F.col("rating") - F.col("prediction")
+    users = scored.groupBy("userId").agg(
+        F.sum(c).alias("n"), F.sum(c * e * e).alias("s"), F.count(F.when(e.isNull(), 1)).alias("unscored"))
+    n, s = F.col("n").cast("double"), F.col("s")
+    total = users.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
+        F.coalesce(F.sum("unscored"), F.lit(0)).alias("unscored"), F.sum("s").alias("s"),
+        F.sum(s * s).alias("ss"), F.sum(s * n).alias("sn"), F.sum(n * n).alias("nn"))
+    rows, n_users = F.col("n_rows"), F.col("n_users")
+    mse = F.when((F.col("unscored") == 0) & (rows > 0), F.col("s") / rows)
+    # The sum over users of (s - mse * n) squared.
+    spread = F.greatest(F.lit(0.0), F.col("ss") - 2 * F.col("mse") * F.col("sn") + F.col("mse") ** 2 * F.col("nn"))
+    se = F.when(n_users > 1, F.sqrt(n_users / (n_users - 1) * spread) / rows)
+    found = total.withColumn("mse", mse).withColumn("se", F.when(F.col("mse").isNotNull(), se)).select(
+        "n_rows", "n_users", F.sqrt("mse").alias("rmse"),
+        F.when(F.col("se").isNotNull(), F.sqrt(F.greatest(F.lit(0.0), F.col("mse") - 2 * F.col("se")))).alias("lower"),
+        F.sqrt(F.col("mse") + 2 * F.col("se")).alias("upper"))
+    verdict = F.when(F.col("upper") <= goal, "met").when(F.col("lower") > goal, "missed").when(F.col("upper").isNotNull(), "open")
+    return found.withColumn("verdict", verdict)
+
+
+#: Days from 1970-01-01 to 9999-12-31, the last date that every reader of a table can hold.
+LAST_DAY = 2_932_896
+
+
+def residuals_by_day(scored: DataFrame, copies: str = "copies") -> DataFrame:
+    """Per UTC day of timestamp: rating_day (days since 1970-01-01), rating_date (null after
+    9999-12-31), n_rows, n_scored and the mean residual of the scored rows."""
+    c, residual = F.col(copies), F.col("rating") - F.col("prediction")
+    day = F.expr("(timestamp - pmod(timestamp, 86400)) div 86400")
+    days = scored.groupBy(day.alias("rating_day")).agg(
+        F.sum(c).cast("bigint").alias("n_rows"),
+        F.sum(F.when(residual.isNotNull(), c).otherwise(0)).cast("bigint").alias("n_scored"),
+        F.sum(c * residual).alias("total"))
+    date = F.when(F.col("rating_day") <= LAST_DAY, F.date_from_unix_date(F.col("rating_day").cast("int")))
+    mean = F.when(F.col("n_scored") > 0, F.col("total") / F.col("n_scored"))
+    return days.select("rating_day", date.alias("rating_date"), "n_rows", "n_scored", mean.alias("mean_residual"))

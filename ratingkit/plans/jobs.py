@@ -159,10 +159,15 @@ def moved_back_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model input labelled 'dev' or 'holdout' by the first split stage."""
+    """Model input labelled 'dev' or 'holdout' by the first split stage; each side is written
+    as a table of its own."""
     st = _study(spark, data_dir)
-    out = st.holdout_stage.select(*ENRICHED_COLUMNS, F.col("side").alias("split"), "copies")
-    return _rows(st, out, "holdout_stage")
+    labelled = st.holdout_stage.select(*ENRICHED_COLUMNS, F.col("side").alias("split"), "copies")
+
+    def side(name: str) -> DataFrame:
+        return st.stage(f"{name}_rows", lambda: _rows(st, labelled.where(F.col("split") == name), "holdout_stage"))
+
+    return side("dev").unionByName(side("holdout"))
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +450,16 @@ def full_rating_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- error analysis ------------------------------------------------------------------------
 
+def holdout_score_interval(spark: SparkSession, data_dir: str, goal: float = ev.GOAL_RMSE) -> DataFrame:
+    """Holdout RMSE of both final models with an interval of two standard errors, and whether
+    it meets the goal beyond chance."""
+    st = _study(spark, data_dir)
+    published = ev.score_interval(st.holdout_predictions(st.final_effects), goal)
+    sequential = ev.score_interval(st.holdout_predictions(st.sequential_effects), goal)
+    return published.select(F.lit("published").alias("model"), "*").unionByName(
+        sequential.select(F.lit("sequential").alias("model"), "*"))
+
+
 def per_genre_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of the tuned model per single genre tag."""
     st = _study(spark, data_dir)
@@ -496,19 +511,32 @@ def _movie_part(st: RatingStudy, catalog: DataFrame) -> DataFrame:
     ).where(F.col("b_m").isNotNull() & F.col("b_g").isNotNull() & F.col("b_y").isNotNull())
 
 
-def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid newly arrived rating predicted by the final model (null when unknown)."""
-    st = _study(spark, data_dir)
-    new = load_ratings_text(spark, data_dir)
-    attrs = movie_attributes(read_catalog(spark, data_dir)).select("movieId", "genres", "movieYear")
-    rows = new.join(attrs, "movieId", "left")
+def _predict_new(st: RatingStudy, new: DataFrame) -> DataFrame:
+    """Ratings that are not in the model input, with the final model's prediction."""
+    rows = new.join(movie_attributes(st.catalog()).select("movieId", "genres", "movieYear"), "movieId", "left")
     model = st.final_effects
-    p = attach_effects(rows, model, user_rows=model.counts.get("user")).withColumn(
+    return attach_effects(rows, model, user_rows=model.counts.get("user")).withColumn(
         "prediction", prediction(model, model.effect_names()))
+
+
+def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid newly arrived rating predicted by the final model (null when unknown)."""
+    p = _predict_new(_study(spark, data_dir), load_ratings_text(spark, data_dir))
     return p.select("line_id", "userId", "movieId", "rating", "prediction",
                     (F.col("rating") - F.col("prediction")).alias("error"))
 
 
+def rating_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean residual of the final model per rating day, over the holdout and the new ratings
+    that the drops add to the history. A drift shows that the model needs a new fit."""
+    st = _study(spark, data_dir)
+    added = merge_rating_drops(spark, data_dir).where(F.col("origin") == "feed").select(*RECORD)
+    cols = ["timestamp", "rating", "prediction", "copies"]
+    rows = st.holdout_predictions().select(*cols).unionByName(
+        _predict_new(st, added).withColumn("copies", F.lit(1).cast("bigint")).select(*cols))
+    return ev.residuals_by_day(rows)
+
+
 def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per dev user, the ten unrated movies with the highest final-model score."""
     st = _study(spark, data_dir)
