@@ -209,13 +209,15 @@ def fit(texts: list[str], epochs: int = 6, rate: float = 0.3, decay: float = 1e-
 
 
 def train(docs: DataFrame, text_column: str = "text", most_rows: int = 400) -> SpanField:
-    """Learn from at most `most_rows` texts that hold a digit or an @, chosen by a hash of the
-    text. Without such texts, the field finds nothing."""
+    """Learn from at most `most_rows` texts that hold a digit or an @: of those whose hashes
+    leave the same remainder, the one with the least hash. Without such texts, the field finds
+    nothing."""
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
     # Only the surroundings of the first digits are needed; this bounds what the driver holds.
     part = F.substring("text", F.greatest(F.lit(1), F.regexp_instr("text", F.lit("[0-9@]")) - 500), 2000)
-    chosen = texts.select(F.xxhash64("text").alias("h"), part.alias("part")).orderBy("h", "part").limit(most_rows)
-    return fit([r.part for r in chosen.collect()])
+    hashed = texts.select(F.xxhash64("text").alias("h"), part.alias("part"))
+    least = hashed.groupBy(F.pmod("h", F.lit(most_rows)).alias("slot")).agg(F.min(F.struct("h", "part")).alias("least"))
+    return fit([r.part for r in sorted(least.select("slot", "least.part").collect())])
 
 
 def all_spans(text: str, field: SpanField) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
