@@ -542,12 +542,11 @@ def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     st = _study(spark, data_dir)
     model = st.final_effects
     movies = _movie_part(st, read_catalog(spark, data_dir))
-    movie_scores = movies.select("movieId", (F.col("b_m") + F.col("b_g") + F.col("b_y")).alias("movie_score"), "b_m", "b_g", "b_y")
+    movie_scores = movies.select("movieId", (F.col("b_m") + F.col("b_g") + F.col("b_y")).alias("movie_score"))
     users = model.tables["user"].select("userId", F.col("v0").alias("b_u"))
     rated = st.dev.select("userId", "movieId").distinct()
-    picks = top_k_unrated(movie_scores.select("movieId", "movie_score"), rated, users, k)
-    out = picks.join(movie_scores.select("movieId", "b_m", "b_g", "b_y"), "movieId").join(users, "userId")
-    score = F.lit(model.mu) + F.col("b_m") + F.col("b_u") + F.col("b_g") + F.col("b_y")
+    out = top_k_unrated(movie_scores, rated, users, k).join(users, "userId")
+    score = F.lit(model.mu) + F.col("b_u") + F.col("movie_score")
     return out.select("userId", "rank", "movieId", score.alias("score"))
 
 

@@ -55,3 +55,22 @@ def test_final_jobs_count_every_row(spark, data_root):
     assert jobs.rating_drift_by_day(spark, folder).groupBy().sum("n_rows").first()[0] == held + added
     blend = learners.ensemble_ratings(spark, folder).collect()
     assert {r.n_rows for r in blend} == {held} and len(blend) == 4
+
+
+def test_recommendations_match_a_full_ranking(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    st = study_for(spark, folder)
+    model = st.final_effects
+    scores = {r.movieId: r.b_m + r.b_g + r.b_y for r in jobs._movie_part(st, st.catalog()).collect()}
+    order = sorted(scores, key=lambda m: (-scores[m], m))
+    rated = defaultdict(set)
+    for r in st.dev.select("userId", "movieId").distinct().collect():
+        rated[r.userId].add(r.movieId)
+    expected = {}
+    for r in model.tables["user"].collect():
+        left = [m for m in order if m not in rated[r.userId]][:10]
+        expected |= {(r.userId, k): (m, model.mu + r.v0 + scores[m]) for k, m in enumerate(left, 1)}
+    got = {(r.userId, r.rank): (r.movieId, r.score) for r in jobs.top_k_recommendations(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for key, (movie, score) in expected.items():
+        assert got[key] == (movie, pytest.approx(score, abs=1e-9))
