@@ -14,8 +14,10 @@ from ratingkit.llm.scratch import Scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: without text, or without a letter."""
-    return language.keep_identified(docs, language.train(docs.where(~queries.held_out())))
+    """Drop documents that are in none of the languages that the labelled ones are in."""
+    labelled = docs.where(~queries.held_out())
+    model = language.train(labelled)
+    return language.keep_identified(docs, model, language.least_fit(labelled, model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ tells the languages with a 1 from those with a 0. A text gets the language whose
 the smallest logistic loss against the classifiers' outputs; as codewords differ in several
 bits, a wrong bit or two does not change the answer. If no codeword stands out, the text is
 flagged as ambiguous.
+
+The codewords only tell languages from each other. Whether a text is in the one it got follows
+from how frequent the n-grams of its best stretch are there, against labelled texts.
 """
 
 from __future__ import annotations
@@ -26,19 +29,30 @@ BLOCK = 1 << 16
 #: Up to so many languages, there is a bit for every way to split them in two.
 EXHAUSTIVE = 7
 LETTER = re.compile(r"[^\W\d_]")
+#: Bytes that must fit a language. One such stretch is enough, as clean texts also hold numbers and keys.
+STRETCH = 50
+#: Share of labelled texts that may fit worse than the limit, so that a few wrong labels don't lower it.
+MISLABELLED = 1e-4
 
 
-def _ngrams(text: str) -> Iterator[np.ndarray]:
-    """Buckets of the 2- to 4-byte n-grams of a text, in blocks."""
+def _blocks(text: str) -> Iterator[list[np.ndarray]]:
+    """For each block of a text, the buckets of its 2-, 3- and 4-byte n-grams in order."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8)
     for at in range(0, len(data), BLOCK):
-        b = data[at : at + BLOCK + 3].astype(np.uint32)
+        b, block = data[at : at + BLOCK + 3].astype(np.uint32), []
         for n in (2, 3, 4):
             if len(b) >= n:
                 h = np.full(len(b) - n + 1, n, np.uint32)
                 for k in range(n):
                     h = (h + b[k : len(b) - n + 1 + k]) * np.uint32(0x9E3779B1)
-                yield h >> np.uint32(16)
+                block.append(h >> np.uint32(16))
+        yield block
+
+
+def _ngrams(text: str) -> Iterator[np.ndarray]:
+    """Buckets of the 2- to 4-byte n-grams of a text, in parts."""
+    for block in _blocks(text):
+        yield from block
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -57,6 +71,10 @@ class LanguageModel:
     #: One column of n-gram weights per bit of the codewords.
     weights: np.ndarray
     codes: np.ndarray
+    #: How often each language has each n-gram, and half a time more.
+    counts: np.ndarray
+    #: Mean logarithm of an n-gram's share in each language.
+    typical: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the decoding weight, 0 to 1."""
@@ -72,6 +90,26 @@ class LanguageModel:
         best = int(loss.argmin())
         return self.languages[best], float(1 / np.exp(loss[best] - loss).sum())
 
+    def fit(self, text: str, lang: str, learned: bool = False) -> float:
+        """How well the best stretch of a text fits a language; about 0 for a typical one.
+
+        learned: the model learned from this text, whose own n-grams then don't count. The less
+        text there is, the nearer to 0 the fit, as a few rare n-grams say little.
+        """
+        k = self.languages.index(lang)
+        counts, best = self.counts[k], -np.inf
+        if learned:
+            counts = counts - np.bincount(np.concatenate(list(_ngrams(text))), minlength=BUCKETS)
+        level = self.typical[k] + np.log(counts.sum())
+        for at, block in enumerate(_blocks(text)):
+            size = min(map(len, block), default=0)
+            if at and size < STRETCH:
+                continue
+            each = np.log(np.prod([counts.take(buckets[:size]) for buckets in block], axis=0)) / len(block) - level
+            sums, width = np.concatenate([[0], np.cumsum(each)]), min(size, STRETCH)
+            best = max(best, (sums[width:] - sums[:-width]).max() / width**0.5)
+        return float(best)
+
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from all rows of `text` and `lang`; those with a null are ignored.
@@ -99,11 +137,12 @@ def train(labelled: DataFrame) -> LanguageModel:
     for k, lang in enumerate(languages):
         own = table[table["lang"] == lang]
         rates[k, own["bucket"]] += own["n"]
+    counts = rates.copy()
     rates /= rates.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     side = lambda sign: np.stack([np.log(rates[codes[:, k] == sign].mean(axis=0)) for k in range(codes.shape[1])], axis=1)
     weights = side(1) - side(-1) if codes.shape[1] else np.zeros((BUCKETS, 0))
-    return LanguageModel(languages, weights.astype(np.float32), codes)
+    return LanguageModel(languages, weights.astype(np.float32), codes, counts, (rates * np.log(rates)).sum(axis=1))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", clear: float = 0.6) -> DataFrame:
@@ -123,6 +162,29 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     return out.withColumnRenamed("id", id_column)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that are in some language of the model, with all their columns."""
-    return filter_texts(docs, text_column, lambda text: model.predict(text)[0] != UNDETERMINED)
+def least_fit(labelled: DataFrame, model: LanguageModel) -> float:
+    """The limit under which a text is in no language: a little less than the worst fit among
+    the rows of `text` and `lang` that `model` learned from."""
+
+    def fit(text, lang):
+        if LETTER.search(text):
+            yield (model.fit(text, lang, learned=True),)
+
+    known = labelled.select("text", "lang").where("text is not null and lang is not null")
+    fits = map_rows(known, "fit double", fit)
+    worst, spread = fits.agg(F.percentile_approx("fit", MISLABELLED, 100_000), F.stddev_pop("fit")).first()
+    return float("-inf") if worst is None else worst - spread
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = float("-inf"), text_column: str = "text") -> DataFrame:
+    """The rows of `docs` that are in some language of the model, with all their columns.
+
+    Left out are texts without a letter and those that fit their most likely language less than
+    `least`. A model that saw no language can't tell and keeps all rows.
+    """
+
+    def identified(text):
+        lang = model.predict(text)[0]
+        return lang != UNDETERMINED and model.fit(text, lang) >= least
+
+    return filter_texts(docs, text_column, identified) if model.languages else docs

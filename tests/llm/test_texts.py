@@ -28,6 +28,21 @@ def test_languages_on_held_out_texts(spark):
     assert language.identify(docs, language.train(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_only_texts_in_a_learned_language_stay(spark):
+    rng = random.Random(9)
+    rows = [(k, prose(lang, rng.randint(1, 60), rng), lang) for k, lang in enumerate(["aa", "bb", "cc"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # Made-up texts: random letters, digits with one letter, and a language that isn't learned.
+    strange = ["".join(rng.choices("bdfghjpqwxyz", k=300)), "12 34 ;; 5 " * 20 + "x", "Все люди рождаются свободными и равными. " * 3]
+    mixed = docs.unionByName(spark.createDataFrame([(900 + k, t, None) for k, t in enumerate(strange)], docs.schema))
+    labelled = docs.where("doc_id >= 60")
+    model = language.train(labelled)
+    kept = language.keep_identified(mixed, model, language.least_fit(labelled, model))
+    assert sorted(r.doc_id for r in kept.collect()) == [k for k, *_ in rows]
+    nothing = language.train(docs.limit(0))
+    assert language.keep_identified(mixed, nothing, language.least_fit(docs.limit(0), nothing)).count() == len(rows) + 3
+
+
 @pytest.mark.parametrize("languages", [2, 4, 7, 20])
 def test_codewords_differ(languages):
     codes = language.codewords(languages)
