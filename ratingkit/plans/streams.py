@@ -1,7 +1,8 @@
 """Streaming jobs over a data folder: the rating drop feed and the rating history read as
 streams. Each job runs its stream until every available file is processed, then returns
 the table the stream maintains. Running a job again resumes from its checkpoint, so it
-processes only new files and never counts a file twice.
+processes only new files and never counts a file twice. Once a file it has read is replaced
+or gone, it starts afresh.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingkit.operators.effects import attach_effects, prediction
 from ratingkit.operators.enrich import movie_attributes
@@ -31,9 +33,29 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | N
 
 def _root(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
     """Where stream ``name`` keeps its progress: by the path of what it reads, so that new
-    files there continue it."""
-    source = hashlib.sha1(table_path(data_dir, table).encode()).hexdigest()[:16]
-    return os.path.join(store.checkpoint_root(spark), "ratingkit-streams", f"{name}-{source}")
+    files there continue it, and in a new folder each time that files it has read changed."""
+    path = table_path(data_dir, table)
+    source = hashlib.sha1(path.encode()).hexdigest()[:16]
+    root = os.path.join(store.checkpoint_root(spark), "ratingkit-streams", f"{name}-{source}")
+    start = 0
+    while store.path_exists(spark, os.path.join(root, str(start + 1))):
+        start += 1
+    return os.path.join(root, str(start + _read_files_changed(spark, os.path.join(root, str(start)), path)))
+
+
+def _read_files_changed(spark: SparkSession, root: str, path: str) -> bool:
+    """True if a file that the stream at ``root`` has read is no longer at ``path`` as it was."""
+    log = os.path.join(root, "_checkpoint", "sources", "0")
+    if not store.path_exists(spark, log):
+        return False
+    same_form = lambda file: F.regexp_replace(file, "^(\\w+):/+", "$1:/")
+    entry = F.from_json("value", "path string, timestamp bigint")
+    read = spark.read.text(log).where(F.col("value").startswith("{")).select(entry.alias("e"))
+    # The log has paths as URLs, in which a plus sign stands for itself.
+    read = read.select(same_form(F.url_decode(F.replace("e.path", F.lit("+"), F.lit("%2B")))).alias("file"), F.col("e.timestamp").alias("changed"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    there = files.select(same_form("path").alias("file"), F.unix_millis("modificationTime").alias("changed"))
+    return not read.join(there, ["file", "changed"], "left_anti").isEmpty()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> dr.DropFeed:

@@ -1,5 +1,7 @@
 """Stages that follow their tables, drop files in any order, and edge cases of small inputs."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,23 @@ def test_drops_in_reverse_order(spark, workdir, monkeypatch, files_per_batch):
     assert audit == {"ratings-20081001.dat": 0, "ratings-20081002.dat": 1}
 
 
+def test_streams_follow_replaced_tables(spark, workdir):
+    folder = f"{workdir}/a +b%20é"
+    count = lambda: {r.movieId: r.n_rows for r in streams.stream_movie_running_stats(spark, folder).collect()}
+    write_inputs(spark, folder, [(1, 1, 4), (2, 1, 3)])
+    assert count() == {1: 2}
+    spark.read.parquet(f"{folder}/movie_ratings.parquet").limit(1).write.mode("append").parquet(f"{folder}/movie_ratings.parquet")
+    progress = streams._root(spark, folder, "movie_stats", "movie_ratings")
+    assert count() == {1: 3} and streams._root(spark, folder, "movie_stats", "movie_ratings") == progress
+    write_inputs(spark, folder, [(1, 1, 4), (2, 2, 3)])
+    assert count() == {1: 1, 2: 1}
+
+    for line_id in (1, 2):
+        line = pa.table({"line_id": [line_id], "drop_file": ["ratings-20081001.dat"], "line": [f"{line_id}::10::4::1222819200"]})
+        pq.write_table(line, f"{folder}/rating_lines.parquet")
+        assert [r.line_id for r in streams.stream_ingest_rating_drops(spark, folder).collect()] == [line_id]
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
 def test_smoother_is_null_where_no_quadratic_fits(spark, n):
     points = spark.createDataFrame([(k, float(k % 3)) for k in range(n)], "x int, y double")
