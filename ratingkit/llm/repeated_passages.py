@@ -12,13 +12,13 @@ length counts, the suffixes are sorted by the hash of that string.
    a whole repeat entirely.
 3. Where different runs share their string, one run of each kind is compared stretch by
    stretch: these are the places where a repeated passage begins or ends. The runs of one
-   string meet in one task, or in several that each take a part of the stretches' hashes.
+   string meet in one task. If they are too many for that, their stretches are counted by hash.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby
 
@@ -35,7 +35,7 @@ LENGTH, GRAM = 400, 200
 WIDTH = LENGTH - GRAM + 1
 #: Stretches hashed at once, which bounds the memory for a text of any length.
 BLOCK = 1 << 16
-#: Runs with the same string that one task compares.
+#: Runs with the same string that one task compares at most.
 GROUP = 10_000
 #: Batches in which a corpus is added to the arrays.
 BATCHES = 4
@@ -149,8 +149,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kinds = shared.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.max("inner").alias("inner"), F.min(F.struct("doc", "start", "n")).alias("one"))
     kinds = scratch.save(kinds)
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("inner").alias("any_inner")).where("kinds > 1 or any_inner")
-    unsure = kinds.join(mixed.select("gram", "kinds"), "gram").select("gram", "kinds", "one.*", "copies")
-    parts = _repeated_parts(unsure, long_texts, scratch)
+    mixed = scratch.save(mixed.select("gram", "kinds"))
+    unsure = kinds.join(mixed, "gram").select("gram", "kinds", "one.*", "copies")
+    parts = _repeated_parts(unsure, mixed, long_texts, scratch)
 
     entire = shared.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
     spans = entire.select("doc", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).unionByName(parts)
@@ -169,46 +170,73 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return map_rows(both, f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", cut).withColumnRenamed("id", id_column)
 
 
-def _repeated_parts(unsure: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _repeated_parts(unsure: DataFrame, mixed: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """doc, start and end of what repeats in runs that are not repeated as a whole.
 
     unsure: one run (doc, start, n) of each kind, with its number of copies, its gram and the
-    number of kinds with that gram.
+    number of kinds with that gram, which `mixed` has too.
     """
-    run = F.struct("gram", "kinds", "start", "n", (F.col("copies") > 1).alias("copied"))
+    found = _compared_in_tasks(unsure.where(F.col("kinds") <= GROUP), texts)
+    if not mixed.where(F.col("kinds") > GROUP).isEmpty():
+        found = found.unionByName(_compared_by_hash(unsure.where(F.col("kinds") > GROUP), texts, scratch))
+    found = scratch.save(found)
+    return found.select("doc", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+
+
+def _map_runs(unsure: DataFrame, texts: DataFrame, schema: str, function: Callable[[dict, bytes], tuple]) -> DataFrame:
+    """Call `function` with each run and its bytes; doc comes first in the result."""
+    run = F.struct("gram", "start", "n", (F.col("copies") > 1).alias("copied"))
     wanted = unsure.groupBy("doc").agg(F.collect_list(run).alias("runs"))
 
     def cut(doc, text, runs):
         text = _encode(text)
         for r in runs:
-            tasks = -(-r["kinds"] // GROUP)
-            for task in range(tasks):
-                yield r["gram"], task, tasks, doc, r["start"], r["copied"], text[r["start"] : r["start"] + r["n"] + LENGTH - 1]
+            yield doc, *function(r, text[r["start"] : r["start"] + r["n"] + LENGTH - 1])
+
+    return map_rows(texts.join(wanted, "doc").select("doc", "text", "runs"), f"doc bigint, {schema}", cut)
+
 
-    schema = "gram bigint, task bigint, tasks bigint, doc bigint, start bigint, copied boolean, bytes binary"
-    pieces = map_rows(texts.join(wanted, "doc").select("doc", "text", "runs"), schema, cut)
-    grouped = pieces.repartition("gram", "task").sortWithinPartitions("gram", "task")
-    found = scratch.save(map_stream(grouped, "doc bigint, run bigint, first bigint, last bigint", _compare))
-    return found.groupBy("doc", "run").agg(F.min("first").alias("start"), (F.max("last") + LENGTH).alias("end")).drop("run")
+def _compared_in_tasks(unsure: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc, first and last repeated stretch of each run, where all runs of a string fit in a task."""
+    schema = "gram bigint, start bigint, copied boolean, bytes binary"
+    pieces = _map_runs(unsure, texts, schema, lambda r, part: (r["gram"], r["start"], r["copied"], part))
+    grouped = pieces.select("gram", "doc", "start", "copied", "bytes").repartition("gram").sortWithinPartitions("gram")
+    return map_stream(grouped, "doc bigint, first bigint, last bigint", _compare)
 
 
 def _compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """First and last repeated stretch of each run, by groups of rows with one gram and task."""
-    for (_, task, tasks), group in groupby(rows, key=lambda row: row[:3]):
-        group = [(*row[3:6], stretches(row[6])) for row in group]
+    """First and last repeated stretch of each run, by groups of rows with one gram."""
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        group = [(*row[1:4], stretches(row[4])) for row in group]
         hashes = np.concatenate([g[3] for g in group])
         size = [len(g[3]) for g in group]
         run, place = np.repeat(np.arange(len(group)), size), np.concatenate([np.arange(n) for n in size])
-        if tasks > 1:
-            own = hashes % np.uint64(tasks) == task
-            hashes, run, place = hashes[own], run[own], place[own]
         copied = np.array([g[2] for g in group])
         _, kind = np.unique(hashes, return_inverse=True)
         again = np.flatnonzero((np.bincount(kind, 1 + copied[run])[kind] > 1) & ~copied[run])
         for k, at in zip(*np.unique(run[again], return_index=True), strict=True):
             doc, start = group[k][:2]
             last = np.searchsorted(run[again], k, "right") - 1
-            yield doc, start, start + int(place[again[at]]), start + int(place[again[last]])
+            yield doc, start + int(place[again[at]]), start + int(place[again[last]])
+
+
+def _compared_by_hash(unsure: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The same for strings with any number of runs: no task gets all runs of a string, nor all
+    copies of a stretch.
+
+    Each partition counts its own stretches before they are shuffled. The stretches that occur
+    most are few, and are looked up where the runs are.
+    """
+    hashed = _map_runs(unsure, texts, "start bigint, copied boolean, hashes array<bigint>", lambda r, part: (r["start"], r["copied"], stretches(part).view(np.int64)))
+    each = scratch.save(hashed).select("doc", "start", "copied", F.posexplode("hashes").alias("place", "hash"))
+    counts = each.groupBy("hash").agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n"))
+    again = scratch.save(counts.where("n > 1"))
+    often = F.broadcast(again.where(F.col("n") > GROUP).select("hash"))
+    seldom = again.where(F.col("n") <= GROUP).select("hash")
+    open_ = each.where(~F.col("copied"))
+    repeated = open_.join(often, "hash", "left_semi").unionByName(open_.join(often, "hash", "left_anti").join(seldom, "hash", "left_semi"))
+    ends = repeated.groupBy("doc", "start").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return ends.select("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
 def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:

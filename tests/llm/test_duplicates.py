@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,6 +106,25 @@ def test_passages_shared_by_more_runs_than_a_task_takes(spark, monkeypatch):
     assert found == {k: hashlib.md5(e[3]).hexdigest() for k, e in enumerate(without_repeats([t.encode() for t in made]))}
 
 
+def test_no_task_compares_more_runs_than_it_takes(spark, monkeypatch):
+    compare = repeated_passages._compare
+
+    def bounded(rows):
+        rows = list(rows)
+        assert max(Counter(row[0] for row in rows).values(), default=0) <= 3
+        return compare(iter(rows))
+
+    monkeypatch.setattr(repeated_passages, "GROUP", 3)
+    monkeypatch.setattr(repeated_passages, "_compare", bounded)
+    rng = random.Random(7)
+    new = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    shared, pair = new(500), new(700)
+    made = [new(300) + shared + new(300) for _ in range(9)] + [new(90) + pair + new(90), pair, "y" * 900, shared, shared]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert found == dict(enumerate(without_repeats([t.encode() for t in made])))
+
+
 @pytest.mark.parametrize("block", [4096, 16])
 def test_similar_vectors_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(similar_vectors, "BLOCK", block)
