@@ -3,7 +3,7 @@
 A copy of an item with at most e edits keeps at least one of any e + 1 pieces of the item
 unchanged. One pass with an Aho-Corasick automaton finds all pieces in a text; around each
 hit, Myers' bit-parallel algorithm computes the least edit distance between the item and any
-stretch of the text.
+stretch of the text. Short items count only as they are, from word to word.
 """
 
 from __future__ import annotations
@@ -19,14 +19,18 @@ from ratingkit.llm.arrow import filter_texts, map_rows
 
 #: Share of an item's characters that may be inserted, deleted or replaced.
 EDITS = 0.08
-#: An item with fewer words says too little to count as a leak.
-LEAST_WORDS = 5
+#: An item of a smaller `extent` says too little to count as a leak.
+LEAST_EXTENT = 8
+#: An item of a smaller `extent` and fewer words may not be edited.
+EDITED_EXTENT, EDITED_WORDS = 25, 5
 #: Characters of items that are searched for in one pass; more items take more passes.
 PASS_SIZE = 4_000_000
 #: Length of the substrings that must mostly be near a hit before the distance is computed.
 GRAM = 4
 
 _GAPS = re.compile(r"[\W_]+")
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalize(text: str | None) -> str:
@@ -34,11 +38,24 @@ def normalize(text: str | None) -> str:
     return _GAPS.sub(" ", (text or "").lower()).strip()
 
 
+def extent(text: str) -> int:
+    """Characters of a text; those of scripts without spaces say more and count twice."""
+    return len(text) + len(_UNSPACED.findall(text))
+
+
+def _between_words(text: str, at: int) -> bool:
+    """Whether a word may begin or end at a place in a normalized text."""
+    sides = text[max(0, at - 1) : at + 1]
+    return at in (0, len(text)) or " " in sides or bool(_UNSPACED.search(sides))
+
+
 class Item:
     """One benchmark text, ready for Myers' algorithm."""
 
     def __init__(self, text: str, edits: float = EDITS):
-        self.text, self.budget = text, int(edits * len(text))
+        self.text = text
+        self.short = extent(text) < EDITED_EXTENT and len(text.split()) < EDITED_WORDS
+        self.budget = 0 if self.short else int(edits * len(text))
         self.grams = [text[k : k + GRAM] for k in range(len(text) - GRAM + 1)]
         self.masks: dict[str, int] = defaultdict(int)
         for k, c in enumerate(text):
@@ -96,6 +113,10 @@ class Finder:
         for end, (length, where) in self.automaton.iter(text):
             for k, place in where:
                 key, item = self.items[k]
+                if item.short:
+                    if _between_words(text, end + 1 - length) and _between_words(text, end + 1):
+                        found[key] = 0
+                    continue
                 slot = (end + 1 - length - place) // 64
                 if (k, slot) in tried or found.get(key) == 0:
                     continue
@@ -112,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, id_c
 
     Case, punctuation and spacing don't matter. Returns the document's id, the item's id and
     the edit distance, one row per pair; repeated ids give their rows' least distances. Items
-    of fewer than `LEAST_WORDS` words, null texts and documents without a match give no row.
-    Other columns are ignored.
+    of an extent under `LEAST_EXTENT`, null texts and documents without a match give no row.
+    Short items must stand there without edits, as whole words. Other columns are ignored.
     """
     finders = _finders(benchmark, edits, item_column)
     types = [docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()]
@@ -139,7 +160,7 @@ def _finders(benchmark: DataFrame, edits: float, item_column: str) -> list[_Once
     finders = []
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        finders.append(_Once([(r.item, text) for r in own if len((text := normalize(r.text)).split()) >= LEAST_WORDS], edits))
+        finders.append(_Once([(r.item, text) for r in own if extent(text := normalize(r.text)) >= LEAST_EXTENT], edits))
     return finders
 
 

@@ -103,6 +103,13 @@ def test_leaks_within_the_edit_budget(spark):
     assert {r.doc_id for r in clean.collect()} == {k for k, _ in docs} - {k for k, *_ in expected}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who was Plato?"), (2, "水在标准大气压下的沸点是多少摄氏度?"), (3, "光の速さは"), (4, "yes")]
+    docs = [(1, "so, WHO was Plato, yes"), (2, "who was platonic"), (3, "问题:水在标准大气压下的沸点是多少摄氏度?一百度"), (4, "真空中の光の速さは一定"), (5, "水的沸点")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (3, 2, 0), (4, 3, 0)]
+
+
 # The personal data below is made up for the tests.
 PERSONAL = [
     "a@b.c@d.e.f x@@y.z %@a.b 1.2.3.4.5.6.7.8 999.1.1.1 +1 (222) 333-4444 4785 3805 9239 1139 +12+123456789 a@b",
