@@ -36,6 +36,10 @@ RECORD = ["userId", "movieId", "rating", "timestamp"]
 # A long history is read in few batches, each with many files at once.
 FILES_PER_BATCH = 1000
 
+# Files are read however old they are: without this, Spark skips those changed more than a
+# week before the newest one.
+FILE_AGE = "36500d"
+
 # Days a kept row may trail its file's date before it counts as late.
 AUDIT_LATE_DAYS = 1
 DAILY_LATE_DAYS = 7
@@ -86,7 +90,7 @@ def process_batch(feed: DropFeed, batch: DataFrame, batch_id: int) -> None:
 
 def drop_stream(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
     """The drop lines of ``source`` (a folder of Parquet files) as a stream."""
-    reader = spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH).option("maxFileAge", FILE_AGE)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)

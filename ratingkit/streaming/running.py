@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingkit.plans import store
+from ratingkit.streaming.drops import FILE_AGE
 
 RATING_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType(), True),
@@ -34,7 +35,7 @@ def running_movie_stats(stream: DataFrame) -> DataFrame:
 
 def run_movie_stats(spark: SparkSession, source: str, root: str, pattern: str | None = None) -> None:
     """Consumes every unprocessed rating file of ``source`` and stops (restartable)."""
-    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", 1000)
+    reader = spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", 1000).option("maxFileAge", FILE_AGE)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     agg = running_movie_stats(reader.parquet(source))

@@ -1,5 +1,8 @@
 """Stages that follow their tables, drop files in any order, and edge cases of small inputs."""
 
+import os
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +66,19 @@ def test_streams_follow_replaced_tables(spark, workdir):
         assert [r.line_id for r in streams.stream_ingest_rating_drops(spark, folder).collect()] == [line_id]
 
 
+def test_old_files_that_are_added_late(spark, workdir):
+    (Path(workdir) / "rating_lines.parquet").mkdir()
+    (Path(workdir) / "movie_ratings.parquet").mkdir()
+    for k, changed in enumerate((1_700_000_000, 1_600_000_000), 1):
+        line = {"line_id": [k], "drop_file": ["ratings-20081001.dat"], "line": [f"{k}::10::4::1222819200"]}
+        rating = {"userId": [k], "movieId": [10], "rating": [4.0], "timestamp": [1222819200]}
+        for name, row in (("rating_lines", line), ("movie_ratings", rating)):
+            pq.write_table(pa.table(row), path := f"{workdir}/{name}.parquet/{k}.parquet")
+            os.utime(path, (changed, changed))
+        assert streams.stream_ingest_rating_drops(spark, workdir).count() == k
+        assert [r.n_rows for r in streams.stream_movie_running_stats(spark, workdir).collect()] == [k]
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
 def test_smoother_is_null_where_no_quadratic_fits(spark, n):
     points = spark.createDataFrame([(k, float(k % 3)) for k in range(n)], "x int, y double")
