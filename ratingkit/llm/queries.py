@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, language, mixing, near_duplicates, personal_data, quality, repeated_passages, reply_trees, similar_vectors, web_archives
+from ratingkit.llm import benchmark_leaks, byte_pairs, language, mixing, near_duplicates, personal_data, quality, repeated_passages, reply_trees, similar_vectors, web_archives
 from ratingkit.llm.scratch import Scratch
 
 #: Relative weights of the sources in a mix, in turn.
@@ -109,3 +111,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its passages of 400 bytes that repeat."""
     found = repeated_passages.remove_repeats(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary and decode them again: the number of
+    tokens, and digests of the ids and of the decoded bytes.
+
+    `ranks` is the vocabulary file; by default the one for many languages in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(path))
+    encoded = byte_pairs.encode(read(spark, data_dir, "documents"), pairs)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
