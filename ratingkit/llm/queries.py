@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import benchmark_leaks, byte_pairs, language, mixing, near_duplicates, personal_data, quality, repeated_passages, reply_trees, similar_vectors, web_archives
+from ratingkit.llm import benchmark_leaks, byte_pairs, language, mixing, near_duplicates, personal_data, quality, repeated_passages, reply_trees, similar_vectors, turn_repair, web_archives
 from ratingkit.llm.scratch import Scratch
 
 #: Relative weights of the sources in a mix, in turn.
@@ -128,3 +128,19 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def repair_digests(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair all conversations and describe the faults, the edits and what comes out.
+
+    `conversations` lists the ids to report; one without messages has no faults and no edits.
+    """
+    repair = turn_repair.Repair(messages)
+    last, first = F.max("turn"), F.min("turn")
+    gaps = messages.groupBy("conv_id").agg(F.coalesce(last - first + 1 - F.count_distinct("turn"), F.lit(0)).cast("bigint").alias("gaps"))
+    line = F.struct("position", F.concat("role", F.lit(":"), "text").alias("said"))
+    repaired = repair.turns.groupBy("conv_id").agg(F.array_join(F.sort_array(F.collect_list(line))["said"], "\n").alias("repaired"))
+    every = conversations.join(gaps, "conv_id", "left").join(repair.summary, "conv_id", "left").join(repaired, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    text = lambda c: F.coalesce(c, F.lit(""))
+    return every.select("conv_id", *counts, text("audit").alias("audit"), F.sha2(text("repaired"), 256).alias("repaired_sha256"))
