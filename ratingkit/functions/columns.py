@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
+# Days from 1970-01-01 to 9999-12-31, the last date that every reader of a table can hold.
+LAST_DAY = 2_932_896
+
 # An optionally signed run of ASCII digits: what a release year or an id may look like.
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
 _DIGITS = r"^[0-9]+\z"
@@ -39,9 +42,15 @@ def has_clean_year_suffix(title: str | Column) -> Column:
 
 
 def utc_date(epoch_seconds: str | Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
+    """UTC calendar date of epoch seconds, independent of the session time zone. Null for values
+    that no date stands for, such as timestamps in microseconds."""
     days = F.floor(_col(epoch_seconds).cast("double") / F.lit(SECONDS_PER_DAY))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
+
+
+def date_of_day(day: str | Column) -> Column:
+    """The date of a number of days since 1970-01-01; null after 9999-12-31."""
+    return F.when(_col(day) <= LAST_DAY, F.date_from_unix_date(_col(day).try_cast("int")))
 
 
 def parse_bigint(text: str | Column) -> Column:

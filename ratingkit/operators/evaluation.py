@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.functions.columns import error_metrics
+from ratingkit.functions.columns import date_of_day, error_metrics
 from ratingkit.operators.effects import EffectModel, attach_effects, fit_sequential, prediction
 
 LADDER = (
@@ -170,10 +170,6 @@ def score_interval(scored: DataFrame, goal: float, copies: str = "copies") -> Da
     return found.withColumn("verdict", verdict)
 
 
-#: Days from 1970-01-01 to 9999-12-31, the last date that every reader of a table can hold.
-LAST_DAY = 2_932_896
-
-
 def residuals_by_day(scored: DataFrame, copies: str = "copies") -> DataFrame:
     """Per UTC day of timestamp: rating_day (days since 1970-01-01), rating_date (null after
     9999-12-31), n_rows, n_scored and the mean residual of the scored rows."""
@@ -183,6 +179,5 @@ def residuals_by_day(scored: DataFrame, copies: str = "copies") -> DataFrame:
         F.sum(c).cast("bigint").alias("n_rows"),
         F.sum(F.when(residual.isNotNull(), c).otherwise(0)).cast("bigint").alias("n_scored"),
         F.sum(c * residual).alias("total"))
-    date = F.when(F.col("rating_day") <= LAST_DAY, F.date_from_unix_date(F.col("rating_day").cast("int")))
     mean = F.when(F.col("n_scored") > 0, F.col("total") / F.col("n_scored"))
-    return days.select("rating_day", date.alias("rating_date"), "n_rows", "n_scored", mean.alias("mean_residual"))
+    return days.select("rating_day", date_of_day("rating_day").alias("rating_date"), "n_rows", "n_scored", mean.alias("mean_residual"))

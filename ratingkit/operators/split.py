@@ -7,9 +7,8 @@ decimal. Because the order comes from row content only, the draw does not depend
 the data is partitioned or ordered.
 
 Operators work on compact tables: identical rows carried once with a ``copies`` count
-(see ``joins.compact``). Ranking then needs one window over distinct rows, partitioned by
-(stratum, hash bucket) so that no task holds a whole stratum, and a group of copies never
-lands as many rows in one task.
+(see ``joins.compact``). The rows of each stratum are counted by hash bucket. All but the bucket
+with the cut are drawn or left as a whole where they are; only that one is ranked.
 """
 
 from __future__ import annotations
@@ -139,25 +138,29 @@ def draw(df: DataFrame, strata: Strata, p: float, seed: str, copies: str = "copi
     offsets = per_bucket.select(
         "_stratum",
         "_bucket",
+        "_bn",
         (F.sum("_bn").over(w_run) - F.col("_bn")).alias("_offset"),
         F.ceil(F.sum("_bn").over(w_all).cast("decimal(30,0)") * p_dec).cast("bigint").alias("_quota"),
     )
-    ranked = keyed.join(F.broadcast(offsets), ["_stratum", "_bucket"])
+    placed = keyed.join(F.broadcast(offsets), ["_stratum", "_bucket"])
+    # Only one bucket per stratum holds the cut. The others are drawn or left as a whole.
+    cols = [c for c in df.columns if c != copies]
+    whole = (F.col("_offset") + F.col("_bn") <= F.col("_quota")) | (F.col("_offset") >= F.col("_quota"))
+    uncut = placed.where(whole).select(*cols, (F.col("_offset") < F.col("_quota")).alias("drawn"), F.col(copies).cast("bigint").alias(copies))
     w_in = (
         Window.partitionBy("_stratum", "_bucket")
         .orderBy("_key", "timestamp", "rating", "userId", "movieId")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = ranked.withColumn("_end", F.col("_offset") + F.sum(copies).over(w_in))
+    ranked = placed.where(~whole).withColumn("_end", F.col("_offset") + F.sum(copies).over(w_in))
     start = F.col("_end") - F.col(copies)
     n_drawn = F.least(F.greatest(F.col("_quota") - start, F.lit(0)), F.col(copies))
     parts = F.array(
         F.struct(F.lit(True).alias("drawn"), n_drawn.alias("_c")),
         F.struct(F.lit(False).alias("drawn"), (F.col(copies) - n_drawn).alias("_c")),
     )
-    cols = [c for c in df.columns if c != copies]
-    out = ranked.select(*cols, F.inline(parts)).where(F.col("_c") > 0)
-    return out.select(*cols, "drawn", F.col("_c").cast("bigint").alias(copies))
+    cut = ranked.select(*cols, F.inline(parts)).where(F.col("_c") > 0)
+    return uncut.unionByName(cut.select(*cols, "drawn", F.col("_c").cast("bigint").alias(copies)))
 
 
 def repair_cold_start(drawn: DataFrame, test_side: str, train_side: str = "dev") -> DataFrame:

@@ -10,6 +10,9 @@ table read back.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,18 @@ from ratingkit.operators import evaluation as ev
 from ratingkit.operators import profile as pr
 from ratingkit.operators import quality as qa
 from ratingkit.operators import split as sp
-from ratingkit.operators.effects import EFFECTS, attach_effects, effect_rows, prediction
+from ratingkit.operators.backtest import yearly_backtest as backtest_years
+from ratingkit.operators.effects import EFFECTS, EffectModel, attach_effects, effect_rows, prediction
 from ratingkit.operators.enrich import ENRICHED_COLUMNS, movie_attributes
 from ratingkit.operators.joint import joint_ridge_effects
-from ratingkit.operators.recommend import top_k_unrated, top_per_tag
+from ratingkit.operators.recommend import list_quality, top_k_unrated, top_per_tag
+from ratingkit.operators.similar import similar_movies as most_similar
 from ratingkit.operators.smooth import local_quadratic
+from ratingkit.plans import store
+from ratingkit.plans.published import in_use, publish
 from ratingkit.plans.study import RatingStudy, study_for
-from ratingkit.sources.tables import read_catalog, read_catalog_lines, read_rating_lines, read_ratings
+from ratingkit.sources.tables import (
+    CATALOG, CATALOG_LINES, RATING_LINES, read_catalog, read_catalog_lines, read_rating_lines, read_ratings, table_path)
 from ratingkit.sources.text import parse_catalog_lines, parse_rating_lines
 
 RECORD = ["userId", "movieId", "rating", "timestamp"]
@@ -91,24 +99,39 @@ def load_ratings_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings from the raw drop lines; invalid lines are written to a quarantine."""
     st = _study(spark, data_dir)
     parsed = parse_rating_lines(read_rating_lines(spark, data_dir))
-    st.stage("rating_lines_quarantine", lambda: parsed.quarantine)
-    return st.stage("rating_lines_typed", lambda: parsed.valid)
+    st.stage(st.feed_name("rating_lines_quarantine", RATING_LINES), lambda: parsed.quarantine)
+    return st.stage(st.feed_name("rating_lines_typed", RATING_LINES), lambda: parsed.valid)
 
 
 def load_catalog_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movie rows from the raw catalog update lines; invalid lines are quarantined."""
     st = _study(spark, data_dir)
     parsed = parse_catalog_lines(read_catalog_lines(spark, data_dir))
-    st.stage("catalog_lines_quarantine", lambda: parsed.quarantine)
-    return st.stage("catalog_lines_typed", lambda: parsed.valid)
+    st.stage(st.feed_name("catalog_lines_quarantine", CATALOG_LINES), lambda: parsed.quarantine)
+    return st.stage(st.feed_name("catalog_lines_typed", CATALOG_LINES), lambda: parsed.valid)
 
 
 def apply_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the update applied, written as the new catalog version."""
-    st = _study(spark, data_dir)
-    updates = load_catalog_text(spark, data_dir)
-    merged = qa.apply_catalog_update(read_catalog(spark, data_dir), updates)
-    return st.stage("catalog_updated", lambda: merged)
+    """The catalog with the update applied. It takes the place of the catalog in use, which
+    ``catalog_in_use`` reads: whole at any time, and still the old one if this job stops."""
+    merged = qa.apply_catalog_update(read_catalog(spark, data_dir), load_catalog_text(spark, data_dir))
+    made_from = {t: store.version(spark, table_path(data_dir, t)) for t in (CATALOG, CATALOG_LINES)}
+    folder = publish(spark, _published(spark, data_dir, CATALOG), made_from, lambda path: store.write_table(merged, os.path.join(path, CATALOG)))
+    return store.read_table(spark, os.path.join(folder, CATALOG))
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of the versions of ``name`` that belong to a data folder."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(store.checkpoint_root(spark), "ratingkit-published", source, name)
+
+
+def catalog_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the latest update; the one in the data folder if there was none."""
+    found = in_use(spark, _published(spark, data_dir, CATALOG))
+    if found is None:
+        return read_catalog(spark, data_dir)
+    return store.read_table(spark, os.path.join(found[0], CATALOG)).select("movieId", "title", "genres")
 
 
 def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +139,7 @@ def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _study(spark, data_dir)
     feed = load_ratings_text(spark, data_dir)
     merged = qa.merge_rating_drops(read_ratings(spark, data_dir), feed)
-    return st.stage("ratings_merged", lambda: merged)
+    return st.stage(st.feed_name("ratings_merged", RATING_LINES), lambda: merged)
 
 
 # -- model input and splits ----------------------------------------------------------------
@@ -357,7 +380,7 @@ def joint_additive_effects(spark: SparkSession, data_dir: str, lam: float = 3.0)
     train = st.train.select("userId", "movieId", "genres", "movieYear", "rating", "copies")
 
     def build():
-        effects, _ = joint_ridge_effects(train, lam)
+        effects, _ = joint_ridge_effects(train, lam, tol=1e-7)
         return effects
 
     return st.stage(f"joint_effects_{float(lam)!r}", build)
@@ -550,6 +573,88 @@ def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return out.select("userId", "rank", "movieId", score.alias("score"))
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, least: float = 4.0) -> DataFrame:
+    """How many of the movies that users liked in the holdout are on their lists, for the final
+    model's recommendations ('model') and for the most rated movies ('popular').
+
+    A user's relevant movies are those rated ``least`` or higher in the holdout and not in dev.
+    """
+    st = _study(spark, data_dir)
+    rated = st.dev.select("userId", "movieId").distinct()
+    liked = st.holdout.where(F.col("rating") >= least).select("userId", "movieId").distinct()
+    liked = st.stage(f"liked_in_holdout_{float(least)!r}", lambda: liked.join(rated, ["userId", "movieId"], "left_anti"))
+    users = liked.select("userId").distinct()
+    volume = st.dev.groupBy("movieId").agg(F.sum("copies").cast("double").alias("movie_score"))
+    candidates = _movie_part(st, read_catalog(spark, data_dir)).select("movieId").join(volume, "movieId")
+    popular = top_k_unrated(candidates, rated.join(users, "userId", "left_semi"), users, k)
+    model = top_k_recommendations(spark, data_dir, k).join(users, "userId", "left_semi")
+    lists = model.select(F.lit("model").alias("list"), "userId", "rank", "movieId").unionByName(
+        popular.select(F.lit("popular").alias("list"), "userId", "rank", "movieId"))
+    return list_quality(lists, liked, ["model", "popular"], k)
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 3.0) -> DataFrame:
+    """Per movie, the ten movies that the same users rate most alike."""
+    return most_similar(latest_rating_per_pair(spark, data_dir), k, lam)
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = 3.0) -> DataFrame:
+    """Error of the model in each year when it is fitted on all years before."""
+    st = _study(spark, data_dir)
+    return backtest_years(st.enriched, lam, st.persister(f"backtest_{float(lam)!r}"))
+
+
+def model_refresh_run(spark: SparkSession, data_dir: str, test_files: int = 7) -> DataFrame:
+    """Compares the final model with one that is fitted anew with the feed's ratings, on the
+    ratings of the latest ``test_files`` drop files, and puts the better one in use.
+
+    The test ratings take no part in a fit. ``model_in_use`` reads the model that was kept.
+    Every stage is written, so a stopped run goes on from the last one.
+    """
+    current = _study(spark, data_dir)
+    lines = load_ratings_text(spark, data_dir)
+    first = lines.groupBy(*RECORD).agg(F.min(F.struct("line_id", "drop_file")).alias("line")).select(*RECORD, "line.*")
+    new = current.stage(current.feed_name("new_ratings", RATING_LINES), lambda: first.join(read_ratings(spark, data_dir), RECORD, "left_anti"))
+    names = read_rating_lines(spark, data_dir).select("drop_file").distinct().orderBy(F.desc("drop_file")).limit(test_files)
+    latest = F.col("drop_file").isin([r["drop_file"] for r in names.collect()])
+    folder = current.path(current.feed_name(f"refreshed_{test_files}", RATING_LINES))
+    refreshed = RatingStudy(spark, data_dir, current.config, folder, new.where(~latest).select(*RECORD))
+
+    tests = new.where(latest).select("line_id", *RECORD)
+    one = _predict_new(current, tests).select("line_id", "rating", F.col("prediction").alias("current"))
+    two = _predict_new(refreshed, tests).select("line_id", F.col("prediction").alias("refreshed"))
+    both = one.join(two, "line_id")
+    known = F.col("current").isNotNull() & F.col("refreshed").isNotNull()
+    error = lambda m: F.sqrt(F.avg(F.when(known, (F.col("rating") - F.col(m)) ** 2))).alias(f"{m}_rmse")
+    found = both.agg(F.count(F.lit(1)).alias("n"), F.count("current").alias("current"), F.count("refreshed").alias("refreshed"),
+                     error("current"), error("refreshed")).first()
+    better = found["n"] > 0 and found["refreshed_rmse"] is not None and found["refreshed_rmse"] < found["current_rmse"]
+    _use_model(spark, data_dir, refreshed if better else current)
+    rows = [(name, st.best_lam, found["n"], found[name], found[f"{name}_rmse"], better == (name == "refreshed"))
+            for name, st in (("current", current), ("refreshed", refreshed))]
+    return spark.createDataFrame(rows, "model string, lam double, n_rows bigint, n_scored bigint, rmse double, kept boolean")
+
+
+def _use_model(spark: SparkSession, data_dir: str, st: RatingStudy) -> None:
+    model = st.final_effects
+
+    def write(folder: str) -> None:
+        for name, table in model.tables.items():
+            store.write_table(table, os.path.join(folder, name))
+
+    publish(spark, _published(spark, data_dir, "model"), {"mu": model.mu, "lam": st.best_lam, "study": st.root}, write)
+
+
+def model_in_use(spark: SparkSession, data_dir: str) -> EffectModel | None:
+    """The model that the latest refresh kept; None before the first."""
+    found = in_use(spark, _published(spark, data_dir, "model"))
+    if found is None:
+        return None
+    folder, mark = found
+    tables = {name: store.read_table(spark, os.path.join(folder, name)) for name, _, _ in EFFECTS}
+    return EffectModel(mark["mu"], (mark["lam"],), tables)
+
+
 def shrunk_movie_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ten catalogued movies per genre tag by their regularized final movie effect."""
     st = _study(spark, data_dir)

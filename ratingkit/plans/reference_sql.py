@@ -452,7 +452,8 @@ late AS (
 )"""
 
 STREAM_DAILY_MEANS_SQL = _KEPT + """
-SELECT DATE '1970-01-01' + CAST(rating_day AS INTEGER) AS rating_date, count(*) AS n_rows, avg(rating) AS mean_rating
+SELECT rating_day, CASE WHEN rating_day <= 2932896 THEN DATE '1970-01-01' + CAST(rating_day AS INTEGER) END AS rating_date,
+       count(*) AS n_rows, avg(rating) AS mean_rating
 FROM late WHERE late_days <= 7 GROUP BY rating_day"""
 
 STREAM_LATE_LINE_AUDIT_SQL = _KEPT + """,
@@ -469,6 +470,136 @@ SELECT movieId, count(*) AS n_rows, sum(rating) AS sum_rating, avg(rating) AS me
 FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movieId"""
 
 # Query name -> statement, for every job whose result plain SQL can state.
+# Every pair of movies over the users who rated both.
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+  SELECT userId, movieId, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS k
+    FROM movie_ratings WHERE rating IS NOT NULL) WHERE k = 1
+),
+c AS (SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS d FROM latest),
+norm AS (SELECT movieId, sqrt(sum(d * d)) AS n FROM c GROUP BY movieId),
+pairs AS (
+  SELECT a.movieId, b.movieId AS similar_movieId, count(*) AS n_common, sum(a.d * b.d) AS c
+  FROM c a JOIN c b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY 1, 2
+),
+s AS (
+  SELECT pairs.*, pairs.c / (x.n * y.n) * n_common / (n_common + 3.0) AS similarity
+  FROM pairs JOIN norm x ON x.movieId = pairs.movieId JOIN norm y ON y.movieId = similar_movieId WHERE x.n > 0 AND y.n > 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY round(similarity, 9) DESC, similar_movieId) AS rank
+  FROM s WHERE round(similarity, 9) > 0
+)
+SELECT movieId, rank, similar_movieId, similarity, n_common FROM ranked WHERE rank <= 10"""
+
+# One model per test year, each on its own copy of all earlier rows.
+YEARLY_BACKTEST_SQL = "WITH " + ENRICHED_CTE + """,
+r AS (SELECT *, year(rating_date) AS y FROM enriched),
+years AS (SELECT DISTINCT y FROM r WHERE y > (SELECT min(y) FROM r)),
+t AS (SELECT years.y AS model, r.* FROM years JOIN r ON r.y < years.y),
+mu AS (SELECT model, avg(rating) AS mu, count(*) AS n_train FROM t GROUP BY model),
+t0 AS (SELECT t.*, t.rating - mu AS e FROM t JOIN mu USING (model)),
+m AS (SELECT model, movieId, sum(e) / (count(*) + 3.0) AS b_m FROM t0 GROUP BY ALL),
+t1 AS (SELECT t0.* REPLACE (e - b_m AS e) FROM t0 JOIN m USING (model, movieId)),
+u AS (SELECT model, userId, sum(e) / (count(*) + 3.0) AS b_u FROM t1 GROUP BY ALL),
+t2 AS (SELECT t1.* REPLACE (e - b_u AS e) FROM t1 JOIN u USING (model, userId)),
+g AS (SELECT model, genres, sum(e) / (count(*) + 3.0) AS b_g FROM t2 GROUP BY ALL),
+t3 AS (SELECT t2.* REPLACE (e - b_g AS e) FROM t2 JOIN g ON g.model = t2.model AND g.genres IS NOT DISTINCT FROM t2.genres),
+yr AS (SELECT model, movieYear, sum(e) / (count(*) + 3.0) AS b_y FROM t3 GROUP BY ALL),
+p AS (
+  SELECT r.y, n_train, r.rating - mu AS e0, r.rating - mu - b_m - b_u - b_g - b_y AS e
+  FROM r JOIN mu ON mu.model = r.y
+  LEFT JOIN m ON m.model = r.y AND m.movieId = r.movieId LEFT JOIN u ON u.model = r.y AND u.userId = r.userId
+  LEFT JOIN g ON g.model = r.y AND g.genres IS NOT DISTINCT FROM r.genres
+  LEFT JOIN yr ON yr.model = r.y AND yr.movieYear IS NOT DISTINCT FROM r.movieYear
+)
+SELECT y AS year, n_train, count(*) AS n_test, count(e) AS n_scored, sqrt(avg(e * e)) AS rmse,
+       sqrt(avg(e0 * e0) FILTER (WHERE e IS NOT NULL)) AS mean_rmse
+FROM p GROUP BY y, n_train"""
+
+# Every user with every candidate movie that the user has not rated in dev.
+_LISTS = _FINAL_CTES + """,
+movies AS (
+  SELECT f_m.movieId, b_m + b_g + b_y AS part FROM f_m
+  LEFT JOIN (SELECT movieId, genres, """ + release_year_sql("title") + """ AS movieYear FROM movie_catalog) c ON c.movieId = f_m.movieId
+  JOIN f_g ON f_g.genres IS NOT DISTINCT FROM c.genres JOIN f_y ON f_y.movieYear IS NOT DISTINCT FROM c.movieYear
+),
+rated AS (SELECT DISTINCT userId, movieId FROM dev),
+volume AS (SELECT movieId, count(*) AS n FROM dev GROUP BY movieId),
+open AS (
+  SELECT f_u.userId, movies.movieId, (""" + MU_SQL + """) + b_u + part AS score, part, n
+  FROM f_u, movies JOIN volume ON volume.movieId = movies.movieId
+  WHERE NOT EXISTS (SELECT 1 FROM rated WHERE rated.userId = f_u.userId AND rated.movieId = movies.movieId)
+),
+lists AS (
+  SELECT 'model' AS list, userId, movieId, score, row_number() OVER (PARTITION BY userId ORDER BY part DESC, movieId) AS rank FROM open
+  UNION ALL
+  SELECT 'popular', userId, movieId, score, row_number() OVER (PARTITION BY userId ORDER BY n DESC, movieId) FROM open
+)"""
+
+TOP_K_RECOMMENDATIONS_SQL = _LISTS + "\nSELECT userId, rank, movieId, score FROM lists WHERE list = 'model' AND rank <= 10"
+
+RECOMMENDATION_QUALITY_SQL = _LISTS + """,
+liked AS (
+  SELECT DISTINCT userId, movieId FROM holdout h WHERE rating >= 4
+  AND NOT EXISTS (SELECT 1 FROM rated WHERE rated.userId = h.userId AND rated.movieId = h.movieId)
+),
+wanted AS (SELECT userId, count(*) AS n FROM liked GROUP BY userId),
+lengths AS (SELECT list, k, userId, n FROM (SELECT DISTINCT list FROM lists), (SELECT unnest(range(1, 11)) AS k), wanted),
+found AS (
+  SELECT lengths.list, k, lengths.userId, lengths.n, count(liked.movieId) AS hits
+  FROM lengths LEFT JOIN lists ON lists.list = lengths.list AND lists.userId = lengths.userId AND rank <= k
+  LEFT JOIN liked ON liked.userId = lists.userId AND liked.movieId = lists.movieId GROUP BY ALL
+)
+SELECT list, CAST(k AS INTEGER) AS k, count(*) AS n_users, sum(hits) AS hits, sum(hits) / (k * count(*)) AS precision, avg(hits / n) AS recall
+FROM found GROUP BY list, k"""
+
+
+def _scored_new(rows: str, catalog: str) -> str:
+    return """
+SELECT n.*, (""" + MU_SQL + f""") + b_m + b_u + b_g + b_y AS prediction FROM {rows} n
+LEFT JOIN (SELECT movieId, genres, """ + release_year_sql("title") + f""" AS movieYear FROM {catalog}) c ON c.movieId = n.movieId
+LEFT JOIN f_m ON f_m.movieId = n.movieId LEFT JOIN f_u ON f_u.userId = n.userId
+LEFT JOIN f_g ON f_g.genres IS NOT DISTINCT FROM c.genres LEFT JOIN f_y ON f_y.movieYear IS NOT DISTINCT FROM c.movieYear"""
+
+
+SCORE_NEW_RATINGS_SQL = _FINAL_CTES + "," + _RATING_LINES_CTE + ", p AS (" + _scored_new("rv", "movie_catalog") + """)
+SELECT line_id, userId, movieId, rating, prediction, rating - prediction AS error FROM p"""
+
+DAILY_FEED_RUN_SQL = _FINAL_CTES + "," + _RATING_LINES_CTE + ", catalog_now AS (" + APPLY_CATALOG_UPDATE_SQL + """),
+first AS (
+  SELECT min(line_id) AS line_id, arg_min(drop_file, line_id) AS drop_file, userId, movieId, rating, timestamp FROM rv
+  GROUP BY userId, movieId, rating, timestamp
+),
+added AS (SELECT * FROM first WHERE (userId, movieId, rating, timestamp) NOT IN
+          (SELECT (userId, movieId, rating, timestamp) FROM movie_ratings WHERE rating IS NOT NULL)),
+p AS (""" + _scored_new("added", "catalog_now") + """),
+a AS (SELECT drop_file, count(*) AS n, count(prediction) AS scored, sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM p GROUP BY drop_file),
+v AS (SELECT drop_file, count(*) AS n FROM rv GROUP BY drop_file),
+l AS (SELECT drop_file, count(*) AS n FROM rating_lines GROUP BY drop_file)
+SELECT l.drop_file, l.n AS n_lines, l.n - coalesce(v.n, 0) AS n_invalid, coalesce(v.n, 0) - coalesce(a.n, 0) AS n_repeated,
+       coalesce(a.n, 0) AS n_added, coalesce(scored, 0) AS n_scored, rmse
+FROM l LEFT JOIN v ON v.drop_file = l.drop_file LEFT JOIN a ON a.drop_file = l.drop_file"""
+
+# The tuned model's predictions of the validation rows.
+_TUNED = "WITH " + SPLIT_CTES + "," + _sweep_ctes() + "," + sequential_effect_ctes("train", MU_SQL, _BEST, "t") + """,
+p AS (""" + _predicted("validation", "t", MU_SQL) + """)"""
+_ERRORS = "sqrt(avg((rating - prediction) ^ 2)) AS rmse, avg(abs(rating - prediction)) AS mae"
+
+PER_USER_ERROR_SQL = _TUNED + f""",
+n AS (SELECT userId, count(*) AS n_train FROM train GROUP BY userId)
+SELECT p.userId, count(*) AS n_validation, coalesce(any_value(n_train), 0) AS n_train, {_ERRORS} FROM p LEFT JOIN n ON n.userId = p.userId GROUP BY p.userId"""
+PER_MOVIE_ERROR_SQL = _TUNED + f""",
+n AS (SELECT movieId, count(*) AS n_train FROM train GROUP BY movieId)
+SELECT p.movieId, any_value(title) AS title, count(*) AS n_validation, coalesce(any_value(n_train), 0) AS n_train, {_ERRORS}
+FROM p LEFT JOIN n ON n.movieId = p.movieId GROUP BY p.movieId"""
+PER_GENRE_ERROR_SQL = _TUNED + f"""
+SELECT tag, count(*) AS n_rows, {_ERRORS}
+FROM (SELECT p.*, unnest(coalesce(string_split(genres, '|'), [NULL])) AS tag FROM p) GROUP BY tag"""
+RESIDUAL_DAILY_MEANS_SQL = _TUNED + """
+SELECT rating_date, count(*) AS n_rows, avg(rating - prediction) AS mean_residual FROM p GROUP BY rating_date"""
+
 ORACLES = {
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "stratum_breaks": STRATUM_BREAKS_SQL,
@@ -514,4 +645,14 @@ ORACLES = {
     "stream_ingest_rating_drops": STREAM_INGEST_RATING_DROPS_SQL,
     "stream_late_line_audit": STREAM_LATE_LINE_AUDIT_SQL,
     "stream_movie_running_stats": STREAM_MOVIE_RUNNING_STATS_SQL,
+    "similar_movies": SIMILAR_MOVIES_SQL,
+    "yearly_backtest": YEARLY_BACKTEST_SQL,
+    "top_k_recommendations": TOP_K_RECOMMENDATIONS_SQL,
+    "recommendation_quality": RECOMMENDATION_QUALITY_SQL,
+    "score_new_ratings": SCORE_NEW_RATINGS_SQL,
+    "daily_feed_run": DAILY_FEED_RUN_SQL,
+    "per_user_error": PER_USER_ERROR_SQL,
+    "per_movie_error": PER_MOVIE_ERROR_SQL,
+    "per_genre_error": PER_GENRE_ERROR_SQL,
+    "residual_daily_means": RESIDUAL_DAILY_MEANS_SQL,
 }

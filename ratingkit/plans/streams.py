@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ratingkit.operators.effects import attach_effects, prediction
 from ratingkit.operators.enrich import movie_attributes
 from ratingkit.plans import store
+from ratingkit.plans.jobs import apply_catalog_update, catalog_in_use
 from ratingkit.plans.study import study_for
-from ratingkit.sources.tables import RATING_LINES, RATINGS, read_catalog, table_path
+from ratingkit.sources.tables import RATING_LINES, RATINGS, read_catalog, read_ratings, table_path
 from ratingkit.streaming import drops as dr
 from ratingkit.streaming import running as rn
 
@@ -65,6 +66,36 @@ def _feed(spark: SparkSession, data_dir: str) -> dr.DropFeed:
     return feed
 
 
+def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job: updates the catalog, takes in the drop files that are new, adds their ratings
+    beside the history and scores them with the stored final model.
+
+    Returns what has become of every drop file so far. A later call processes later files only.
+    The model is fitted by the first call on a history and catalog; after that it is read.
+    ``extended_history`` gives the history with all added ratings.
+    """
+    st = study_for(spark, data_dir)
+    model = st.final_effects
+    apply_catalog_update(spark, data_dir)
+    attrs = movie_attributes(catalog_in_use(spark, data_dir)).select("movieId", "genres", "movieYear")
+
+    def predict(rows: DataFrame) -> DataFrame:
+        known = attach_effects(rows.join(attrs, "movieId", "left"), model, user_rows=model.counts.get("user"))
+        return known.withColumn("prediction", prediction(model, model.effect_names()))
+
+    feed = dr.DropFeed(_root(spark, data_dir, "daily", RATING_LINES))
+    source, pattern = _source(spark, data_dir, RATING_LINES)
+    history = read_ratings(spark, data_dir)
+    dr.run_feed(spark, source, feed, pattern, lambda batch: dr.score_batch(feed, batch, history, predict))
+    return dr.feed_report(spark, feed)
+
+
+def extended_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating history and what the daily job has added to it."""
+    added = dr.added_ratings(spark, dr.DropFeed(_root(spark, data_dir, "daily", RATING_LINES)))
+    return read_ratings(spark, data_dir).unionByName(added.select(*dr.RECORD))
+
+
 def stream_ingest_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines ingested as a stream: parsed, quarantined, resent records dropped."""
     feed = _feed(spark, data_dir)

@@ -25,7 +25,7 @@ from ratingkit.operators import split as sp
 from ratingkit.operators.enrich import ENRICHED_COLUMNS, RECORD_COLUMNS, enrich_ratings, enrich_records
 from ratingkit.operators.joins import compact, expand
 from ratingkit.plans import store
-from ratingkit.sources.tables import CATALOG, CATALOG_LINES, RATING_LINES, RATINGS, read_catalog, read_ratings, table_path
+from ratingkit.sources.tables import CATALOG, RATINGS, read_catalog, read_ratings, table_path
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,9 @@ class StudyConfig:
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, config: StudyConfig) -> str:
-    """Changes with the parameters and with any table that a stage may read."""
-    tables = [store.version(spark, table_path(data_dir, name)) for name in (RATINGS, CATALOG, RATING_LINES, CATALOG_LINES)]
+    """Changes with the parameters and with the tables that models are fitted on. New feed files
+    leave it as it is, so that they are scored without a new fit."""
+    tables = [store.version(spark, table_path(data_dir, name)) for name in (RATINGS, CATALOG)]
     return hashlib.sha1(json.dumps([tables, asdict(config)], sort_keys=True).encode()).hexdigest()[:16]
 
 
@@ -62,8 +63,10 @@ class RatingStudy:
     """Materialized stages of the rating model over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig | None = None,
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, more_ratings: DataFrame | None = None):
+        """``more_ratings`` are added to the folder's own; they need a ``work_dir`` of their own."""
         self.spark = spark
+        self.more_ratings = more_ratings
         self.data_dir = data_dir
         self.config = config or StudyConfig()
         self.root = work_dir or os.path.join(
@@ -95,6 +98,11 @@ class RatingStudy:
             store.write_json(self.spark, self._meta_path, meta)
         return store.read_table(self.spark, path)
 
+    def feed_name(self, name: str, *tables: str) -> str:
+        """The name of a stage that also reads feed tables, which changes with them."""
+        versions = [store.version(self.spark, table_path(self.data_dir, t)) for t in tables]
+        return f"{name}-{hashlib.sha1(json.dumps(versions).encode()).hexdigest()[:12]}"
+
     def rows(self, name: str) -> int | None:
         info = self._meta().get(name)
         return None if info is None else info.get("rows")
@@ -124,7 +132,8 @@ class RatingStudy:
     # -- inputs and splits ---------------------------------------------------------------
 
     def ratings(self) -> DataFrame:
-        return read_ratings(self.spark, self.data_dir)
+        own = read_ratings(self.spark, self.data_dir)
+        return own if self.more_ratings is None else own.unionByName(self.more_ratings)
 
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.data_dir)
@@ -264,8 +273,14 @@ class RatingStudy:
 
     @cached_property
     def tuned_effects(self) -> fx.EffectModel:
-        """Regularized effects on train at the best penalty."""
-        return self.regularized_effects(self.best_lam)
+        """Regularized effects on train at the best penalty, as the sweep has fitted them."""
+        value = F.col(f"v{self.config.lambdas.index(self.best_lam)}").alias("v0")
+        model = fx.EffectModel(self.mu, (self.best_lam,))
+        for name, key, _ in fx.EFFECTS:
+            stage = f"sweep_effects_{name}"
+            model.tables[name] = store.read_table(self.spark, self.path(stage)).select(key, value, "n_rows")
+            model.counts[name] = self.rows(stage)
+        return model
 
     @cached_property
     def final_effects(self) -> fx.EffectModel:

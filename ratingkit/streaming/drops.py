@@ -17,12 +17,14 @@ output; Spark's checkpoint records which batches committed.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingkit.functions.columns import date_of_day
 from ratingkit.plans import store
 from ratingkit.sources.text import parse_rating_lines
 
@@ -96,11 +98,20 @@ def drop_stream(spark: SparkSession, source: str, pattern: str | None = None) ->
     return reader.parquet(source)
 
 
-def run_feed(spark: SparkSession, source: str, feed: DropFeed, pattern: str | None = None) -> None:
-    """Processes every drop file not yet processed, then stops (restartable any time)."""
+def run_feed(spark: SparkSession, source: str, feed: DropFeed, pattern: str | None = None,
+             after: Callable[[int], None] | None = None) -> None:
+    """Processes every drop file not yet processed, then stops (restartable any time).
+
+    ``after(batch_id)`` is called once a batch is written, and before it counts as processed."""
     stream = drop_stream(spark, source, pattern)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_batch(feed, batch, batch_id)
+        if after:
+            after(batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(feed, df, bid))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", feed.path("_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -123,6 +134,34 @@ def kept_ratings(spark: SparkSession, feed: DropFeed) -> DataFrame:
     return first.select("first.*", *RECORD)
 
 
+def score_batch(feed: DropFeed, batch_id: int, history: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> None:
+    """Writes the batch's records that are not in ``history``, with their predictions."""
+    rows = store.read_table(history.sparkSession, feed.batch_path("ratings", batch_id))
+    new = rows.join(history.select(*RECORD), RECORD, "left_anti")
+    store.write_table(predict(new).select("line_id", "drop_file", *RECORD, "prediction"), feed.batch_path("added", batch_id))
+
+
+def added_ratings(spark: SparkSession, feed: DropFeed) -> DataFrame:
+    """What the drops add to the history, each record once, with its prediction."""
+    df = _read(spark, feed, "added", "line_id bigint, drop_file string, userId bigint, movieId bigint, rating double, "
+                                     "timestamp bigint, prediction double, batch_id int")
+    first = df.groupBy(*RECORD).agg(F.min(F.struct("line_id", "drop_file", "prediction")).alias("first"))
+    return first.select("first.*", *RECORD)
+
+
+def feed_report(spark: SparkSession, feed: DropFeed) -> DataFrame:
+    """Per drop file: lines, invalid, repeated and added ones, those scored, and their RMSE."""
+    lines = _read(spark, feed, "lines", "drop_file string, n_lines bigint, n_valid bigint, batch_id int")
+    lines = lines.groupBy("drop_file").agg(F.sum("n_lines").alias("n_lines"), F.coalesce(F.sum("n_valid"), F.lit(0)).alias("n_valid"))
+    error = F.col("rating") - F.col("prediction")
+    added = added_ratings(spark, feed).groupBy("drop_file").agg(
+        F.count(F.lit(1)).alias("n"), F.count("prediction").alias("scored"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    n_added = F.coalesce("n", F.lit(0))
+    return lines.join(added, "drop_file", "left").select(
+        "drop_file", "n_lines", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"), (F.col("n_valid") - n_added).alias("n_repeated"),
+        n_added.alias("n_added"), F.coalesce("scored", F.lit(0)).alias("n_scored"), "rmse")
+
+
 def _dated(spark: SparkSession, feed: DropFeed) -> DataFrame:
     return kept_ratings(spark, feed).withColumn("rating_day", _day(F.col("timestamp"))).withColumn("late", late_days())
 
@@ -133,10 +172,11 @@ def quarantine(spark: SparkSession, feed: DropFeed) -> DataFrame:
 
 
 def daily_means(spark: SparkSession, feed: DropFeed) -> DataFrame:
-    """Per UTC rating date with on-time rows: n_rows and mean_rating."""
+    """Per UTC day with on-time rows: rating_day (days since 1970-01-01), rating_date (null after
+    9999-12-31, where timestamps in milliseconds fall), n_rows and mean_rating."""
     on_time = _dated(spark, feed).where(F.col("late") <= DAILY_LATE_DAYS)
     out = on_time.groupBy("rating_day").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"))
-    return out.select(F.date_from_unix_date(F.col("rating_day").cast("int")).alias("rating_date"), "n_rows", "mean_rating")
+    return out.select("rating_day", date_of_day("rating_day").alias("rating_date"), "n_rows", "mean_rating")
 
 
 def late_counts(spark: SparkSession, feed: DropFeed) -> DataFrame:
