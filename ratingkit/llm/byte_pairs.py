@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+import zlib
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.arrow import map_stream
+from ratingkit.llm.arrow import map_rows, map_stream
 from ratingkit.llm.scratch import Scratch
 
 #: Letters and numbers of Unicode 17, which tokenizers that stand at Unicode 16 take for signs.
@@ -51,7 +52,7 @@ PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Frequent words that every task knows, and the longest of them in characters.
 KNOWN_WORDS, KNOWN_LENGTH = 200_000, 40
 #: Distinct pieces that a task holds at once.
-HELD = 200_000
+HELD = 500_000
 #: In a word that is being merged, each token is the one character with this number plus its id.
 FIRST_TOKEN = 0x10000
 #: More than the number of tokens in any vocabulary, so that pairs of ids and ids are told apart.
@@ -178,24 +179,28 @@ class _Encoder:
 
     def unknown(self, text: str) -> set[str]:
         """The words of a text that are not known."""
-        if len(self.pieces) > HELD:
-            self.pieces = {}
         found = set()
-        for piece in set(PIECES.findall(text)):
-            if piece not in self.pieces:
-                ids = [self.known.get(word) for word in split(piece)]
-                if None in ids:
-                    found.update(word for word in split(piece) if word not in self.known)
-                else:
-                    self.pieces[piece] = b"".join(ids)
+        for piece in set(PIECES.findall(text)) - self.pieces.keys():
+            rare = [word for word in split(piece) if word not in self.known]
+            found.update(rare)
+            if not rare:
+                self._keep(piece, b"")
         return found
 
     def encode(self, text: str, others: dict[str, bytes]) -> bytes:
-        self.unknown(text)
-        ids = lambda word: self.known.get(word) or others[word]
-        pieces = PIECES.findall(text)
-        rare = {piece: b"".join(map(ids, split(piece))) for piece in set(pieces) if piece not in self.pieces}
-        return b"".join([self.pieces.get(piece) or rare[piece] for piece in pieces])
+        out = []
+        for piece in PIECES.findall(text):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = b"".join([self.known.get(word) or others[word] for word in split(piece)])
+                self._keep(piece, ids)
+            out.append(ids)
+        return b"".join(out)
+
+    def _keep(self, piece: str, ids: bytes) -> None:
+        if len(self.pieces) >= HELD:
+            self.pieces.clear()
+        self.pieces[piece] = ids
 
 
 def encode(docs: DataFrame, pairs: BytePairs, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -229,14 +234,16 @@ def encode(docs: DataFrame, pairs: BytePairs, id_column: str = "doc_id", text_co
         encoder = _Encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                ids, texts, others = batch.slice(at, 500).columns
+                ids, packed, others = batch.slice(at, 500).columns
                 found = [
-                    encoder.encode(text.as_py() or "", {o["word"]: array("i", o["ids"]).tobytes() for o in other.as_py() or ()})
-                    for text, other in zip(texts, others, strict=True)
+                    encoder.encode(zlib.decompress(text.as_py()).decode(), {o["word"]: array("i", o["ids"]).tobytes() for o in other.as_py() or ()})
+                    for text, other in zip(packed, others, strict=True)
                 ]
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([ids, lists], ["id", "ids"])
 
-    both = texts.join(others, "key", "left").select("id", "text", "others")
+    # The texts are shuffled for this join, in a form that takes less space.
+    packed = map_rows(texts.select("id", "key", "text"), f"id {id_type}, key bigint, packed binary", lambda id_, key, text: [(id_, key, zlib.compress((text or "").encode(), 1))])
+    both = packed.join(others, "key", "left").select("id", "packed", "others")
     return both.mapInArrow(put_together, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_column)
