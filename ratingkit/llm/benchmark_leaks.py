@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
-import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +101,9 @@ class Finder:
         for k, (_, item) in enumerate(self.items):
             for place, piece in item.pieces():
                 places[piece].append((k, place))
+        # Only this search needs the package, which may be missing where other operators run.
+        import ahocorasick
+
         self.automaton = ahocorasick.Automaton()
         for piece, where in places.items():
             self.automaton.add_word(piece, (len(piece), where))

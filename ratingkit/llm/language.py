@@ -12,7 +12,6 @@ from how frequent the n-grams of its best stretch are there, against labelled te
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +27,17 @@ BUCKETS = 1 << 16
 BLOCK = 1 << 16
 #: Up to so many languages, there is a bit for every way to split them in two.
 EXHAUSTIVE = 7
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that must fit a language. One such stretch is enough, as clean texts also hold numbers and keys.
 STRETCH = 50
 #: Share of labelled texts that may fit worse than the limit, so that a few wrong labels don't lower it.
 MISLABELLED = 1e-4
 
 
+def has_letter(text: str) -> bool:
+    """True if a character is a letter by its Unicode category, which signs such as ½ and ① aren't."""
+    return any(map(str.isalpha, text))
+
+
 def _blocks(text: str) -> Iterator[list[np.ndarray]]:
     """For each block of a text, the buckets of its 2-, 3- and 4-byte n-grams in order."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8)
@@ -78,7 +81,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the decoding weight, 0 to 1."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNDETERMINED, 0.0
         total, n = np.zeros(self.weights.shape[1]), 0
         for buckets in _ngrams(text):
@@ -167,7 +170,7 @@ def least_fit(labelled: DataFrame, model: LanguageModel) -> float:
     the rows of `text` and `lang` that `model` learned from."""
 
     def fit(text, lang):
-        if LETTER.search(text):
+        if has_letter(text):
             yield (model.fit(text, lang, learned=True),)
 
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
