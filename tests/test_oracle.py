@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from ratingkit.plans import jobs, learners, streams
-from ratingkit.plans.reference_sql import ORACLES
+from ratingkit.plans.reference_sql import ORACLES, category_error_bars_sql
 
 TABLES = ("movie_ratings", "movie_catalog", "rating_lines", "catalog_lines")
 
@@ -65,3 +65,29 @@ def test_job_matches_reference_sql(spark, folder, name):
     assert len(mine) == len(theirs)
     for a, b in zip(mine, theirs):
         assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def test_error_bars_of_common_genres(spark, folder):
+    bars = jobs.category_error_bars(spark, folder, min_count=40)
+    ref = _duck(folder).sql(category_error_bars_sql(40))
+    columns = list(ref.columns)
+    mine = [[_norm(v) for v in r] for r in bars.select(*columns).collect()]
+    theirs = [[_norm(v) for v in r] for r in ref.fetchall()]
+    assert len(mine) > 1
+    for a, b in zip(_rows(mine), _rows(theirs), strict=True):
+        assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
+    # Positions follow the means.
+    by_position = sorted(mine, key=lambda r: r[columns.index("position")])
+    means = [r[columns.index("avg")] for r in by_position]
+    assert means == sorted(means)
+
+
+def test_comparison_lists_the_scores_of_all_models(spark, folder):
+    con = _duck(folder)
+    ladder = con.sql(f"SELECT RMSE FROM ({ORACLES['model_ladder']}) ORDER BY step").fetchall()
+    expected = [r[0] for r in ladder] + [con.sql(ORACLES["best_lambda"]).fetchall()[0][1], con.sql(ORACLES["holdout_score"]).fetchall()[0][1]]
+    rows = jobs.model_comparison(spark, folder).orderBy("step").collect()
+    assert [r.step for r in rows] == list(range(1, 8))
+    for row, rmse in zip(rows, expected):
+        assert _same(row.RMSE, rmse)
+        assert _same(row.Diff_from_goal, 0.8649 - rmse)
