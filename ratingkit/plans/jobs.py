@@ -24,10 +24,12 @@ from ratingkit.operators import split as sp
 from ratingkit.operators.backtest import yearly_backtest as backtest_years
 from ratingkit.operators.effects import EFFECTS, EffectModel, attach_effects, effect_rows, prediction
 from ratingkit.operators.enrich import ENRICHED_COLUMNS, movie_attributes
+from ratingkit.operators.history import FEATURES, add_history
 from ratingkit.operators.joint import joint_ridge_effects
 from ratingkit.operators.recommend import list_quality, top_k_unrated, top_per_tag
 from ratingkit.operators.similar import similar_movies as most_similar
 from ratingkit.operators.smooth import local_quadratic
+from ratingkit.operators.tastes import genre_preferences
 from ratingkit.plans import store
 from ratingkit.plans.published import in_use, publish
 from ratingkit.plans.study import RatingStudy, study_for
@@ -134,6 +136,16 @@ def catalog_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_table(spark, os.path.join(found[0], CATALOG)).select("movieId", "title", "genres")
 
 
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with movies listed under several ids brought together under the smallest, and
+    the number of ratings of each. The catalog and the history with the kept ids are written."""
+    st = _study(spark, data_dir)
+    movies = st.stage("merged_movies", lambda: qa.merge_duplicate_movies(read_catalog(spark, data_dir)))
+    history = st.stage("merged_history", lambda: qa.with_kept_ids(read_ratings(spark, data_dir), movies))
+    rated = history.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"))
+    return movies.join(rated, "movieId", "left").withColumn("n_rows", F.coalesce("n", F.lit(0))).drop("n")
+
+
 def merge_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history with new, not yet present drop records appended once."""
     st = _study(spark, data_dir)
@@ -150,6 +162,15 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(st, st.enriched, "enriched").select(*ENRICHED_COLUMNS)
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated row with what was known of its user, movie, genres and year before it was made:
+    a table to train models on, in which no feature holds the answer (written once)."""
+    st = _study(spark, data_dir)
+    rows = st.enriched.select(*RECORD, "genres", "movieYear", "copies")
+    out = st.stage("rating_history_features", lambda: add_history(rows, F.col("copies")).select(*RECORD, *FEATURES, "copies"), ("copies",))
+    return _rows(st, out, "rating_history_features")
+
+
 def stratum_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile strata of the rating over the model input, with their row counts."""
     st = _study(spark, data_dir)
@@ -593,6 +614,15 @@ def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, leas
     return list_quality(lists, liked, ["model", "popular"], k)
 
 
+def user_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that each user likes more or less than the final model expects, most liked first."""
+    st = _study(spark, data_dir)
+    rows = st.dev.select("userId", "movieId", "rating", "genres", "movieYear", "copies")
+    model = st.final_effects
+    predicted = ev.predict(rows, model, user_rows=model.counts.get("user"))
+    return st.stage("user_genre_preferences", lambda: genre_preferences(predicted, st.best_lam))
+
+
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, lam: float = 3.0) -> DataFrame:
     """Per movie, the ten movies that the same users rate most alike."""
     return most_similar(latest_rating_per_pair(spark, data_dir), k, lam)

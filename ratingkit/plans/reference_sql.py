@@ -600,7 +600,36 @@ FROM (SELECT p.*, unnest(coalesce(string_split(genres, '|'), [NULL])) AS tag FRO
 RESIDUAL_DAILY_MEANS_SQL = _TUNED + """
 SELECT rating_date, count(*) AS n_rows, avg(rating - prediction) AS mean_residual FROM p GROUP BY rating_date"""
 
+# Every row with all earlier rows of its user, movie, genres and year.
+RATING_HISTORY_FEATURES_SQL = "WITH " + ENRICHED_CTE + """
+SELECT userId, movieId, rating, timestamp,
+       count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean, count(*) OVER m AS movie_n, avg(rating) OVER m AS movie_mean,
+       count(*) OVER g AS genres_n, avg(rating) OVER g AS genres_mean, count(*) OVER y AS year_n, avg(rating) OVER y AS year_mean
+FROM enriched
+WINDOW u AS (PARTITION BY userId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       m AS (PARTITION BY movieId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       g AS (PARTITION BY genres ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       y AS (PARTITION BY movieYear ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+USER_GENRE_PREFERENCES_SQL = _FINAL_CTES + """,
+p AS (""" + _predicted("dev", "f", MU_SQL) + """),
+tagged AS (SELECT userId, rating - prediction AS e, unnest(coalesce(string_split(genres, '|'), [NULL])) AS tag FROM p),
+liked AS (SELECT userId, tag, count(*) AS n_rows, sum(e) / (count(*) + """ + _BEST + """) AS preference FROM tagged GROUP BY userId, tag)
+SELECT *, row_number() OVER (PARTITION BY userId ORDER BY round(preference, 9) DESC, tag ASC NULLS LAST) AS rank FROM liked"""
+
+MERGE_DUPLICATE_MOVIES_SQL = """
+WITH c AS (SELECT *, trim(title, ' ') AS t FROM movie_catalog),
+y AS (SELECT *, """ + release_year_sql("t") + """ IS NOT NULL AS dated FROM c),
+k AS (SELECT y.*, (SELECT min(o.movieId) FROM y o WHERE o.movieId = y.movieId OR (o.t = y.t AND y.dated)) AS kept FROM y),
+ids AS (SELECT kept, list_sort(list(movieId)) AS merged_ids FROM k GROUP BY kept)
+SELECT c.movieId, title, genres, merged_ids,
+       (SELECT count(*) FROM movie_ratings r JOIN k ON k.movieId = r.movieId WHERE k.kept = c.movieId) AS n_rows
+FROM ids JOIN movie_catalog c ON c.movieId = ids.kept"""
+
 ORACLES = {
+    "rating_history_features": RATING_HISTORY_FEATURES_SQL,
+    "user_genre_preferences": USER_GENRE_PREFERENCES_SQL,
+    "merge_duplicate_movies": MERGE_DUPLICATE_MOVIES_SQL,
     "enrich_ratings": ENRICH_RATINGS_SQL,
     "stratum_breaks": STRATUM_BREAKS_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
