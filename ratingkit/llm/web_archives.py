@@ -7,6 +7,7 @@ start inside the range and finishes the last one beyond it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -56,16 +57,57 @@ def encode_record(page_id: object, url: str | None, payload: bytes | None, diges
     return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
-def decode_record(record: bytes) -> tuple:
-    """page_id, record_type, refers_to (ids as text), url, digest, payload size and payload."""
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by name in lower case. A line without a colon goes on with the field before it
+    if it starts with white space; others like it are passed over."""
+    fields, last = {}, None
+    for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
+        name, colon, value = line.partition(":")
+        if line[:1] in (" ", "\t"):
+            if last:
+                fields[last] += f" {line.strip()}"
+        elif colon:
+            last = name.strip().lower()
+            fields[last] = value.strip()
+    return fields
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isascii() and text.isdigit() else None
+
+
+def _page(record_id: str | None) -> str | None:
+    """The page id in a record id; the record id itself, without its brackets, if other tools made it."""
+    return (record_id or "").removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None
+
+
+def _hex_digest(field: str | None) -> str | None:
+    """A SHA-1 in lower-case hex, which most tools write in base 32. Null if there is none."""
+    kind, _, digest = (field or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    if re.fullmatch("[A-Za-z2-7]{32}", digest):
+        return base64.b32decode(digest.upper()).hex()
+    return digest.lower() if re.fullmatch("[0-9A-Fa-f]{40}", digest) else None
+
+
+def decode_record(record: bytes) -> tuple | None:
+    """page_id, record_type, refers_to (ids as text), url, digest, payload size and payload; None for
+    a record that is neither a response nor a revisit.
+
+    What a revisit doesn't say of its payload is null. A response that isn't HTTP is all payload.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: (fields.get(name, "")[len("<urn:page:") : -1]) or None
-    revisit = fields["WARC-Type"] == "revisit"
-    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1]) if revisit else len(payload)
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest()
-    return page("WARC-Record-ID"), fields["WARC-Type"], page("WARC-Refers-To"), fields.get("WARC-Target-URI"), digest, size, None if revisit else payload
+    fields = _fields(head)
+    kind = fields.get("warc-type", "").lower()
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[: _number(fields.get("content-length"))]
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    names = _page(fields.get("warc-record-id")), kind, _page(fields.get("warc-refers-to")), fields.get("warc-target-uri")
+    if kind == "revisit":
+        return *names, _hex_digest(fields.get("warc-payload-digest")), _number(_fields(http).get("content-length")), None
+    return *names, hashlib.sha1(payload).hexdigest(), len(payload), payload
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -115,7 +157,8 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     Returns page_id, record_type, refers_to, url, payload_digest, payload_bytes and payload,
     one row per response or revisit; a revisit has the digest and size of the payload that it
-    leaves out. Bytes that belong to no record are passed over.
+    leaves out, if the archive says them. Records of other types, and bytes that belong to no
+    record, are passed over.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(RANGE_SIZE).cast("bigint")))
     ranges = files.select("path", starts.alias("start"))
@@ -123,7 +166,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     # Spark doesn't put them together in one task.
     ranges = ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)), "path", "start")
     schema = "page_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes bigint, payload binary"
-    return map_rows(ranges, schema, lambda path, start: (decode_record(r) for r in range_records(path, start, start + RANGE_SIZE)))
+    return map_rows(ranges, schema, lambda path, start: filter(None, map(decode_record, range_records(path, start, start + RANGE_SIZE))))
 
 
 def range_records(path: str, start: int, end: int) -> Iterator[bytes]:

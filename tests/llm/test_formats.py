@@ -1,5 +1,7 @@
 """Round trips through chats and web archives."""
 
+import base64
+import gzip
 import hashlib
 
 import pytest
@@ -60,3 +62,26 @@ def test_ranges_pass_over_bytes_of_no_record(tmp_path):
     path = tmp_path / "damaged.warc.gz"
     path.write_bytes(b"junk" + web_archives.MAGIC + b"??" + record + b"\x1f\x8b" + record + record[:40])
     assert len(list(web_archives.range_records(f"file://{path}", 0, 10_000))) == 2
+
+
+def test_records_of_other_tools(spark, tmp_path):
+    # Made-up records in the ways that other writers of archives lay them out.
+    page = b"<p>hi</p>"
+    digest = hashlib.sha1(page).digest()
+    http = b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\n"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\na:b\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: request\r\nContent-Length: 16\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID:<urn:uuid:1>\r\nWARC-Target-URI: http://a/\r\n b\r\nno field\r\ncontent-length: %d\r\n\r\n" % len(http + page) + http + page + b"\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-Refers-To: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n" % (base64.b32encode(digest), len(http)) + http + b"\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:3>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: dns:a\r\nContent-Length: 4\r\n\r\n\xff\r\n1\r\n\r\n",
+    ]
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(b"".join(map(gzip.compress, records)))
+    found = web_archives.read_archives(web_archives.archive_files(spark, f"file://{path}")).collect()
+    expected = [
+        ("urn:uuid:1", "response", None, "http://a/ b", digest.hex(), 9, page), ("urn:uuid:2", "revisit", "urn:uuid:1", None, digest.hex(), None, None),
+        ("urn:uuid:3", "revisit", None, None, None, None, None), (None, "response", None, "dns:a", hashlib.sha1(b"\xff\r\n1").hexdigest(), 4, b"\xff\r\n1"),
+    ]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
