@@ -48,3 +48,16 @@ def test_vocabulary_with_a_token_that_no_merges_make(spark):
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256}
     with pytest.raises(ValueError, match="abc"):
         byte_pairs.BytePairs(ranks)
+
+
+def test_texts_are_not_shuffled(spark, ranks):
+    docs = spark.createDataFrame([(k, f"word{k} and word{k}") for k in range(50)], "doc_id long, text string")
+    plan = byte_pairs.encode(docs, byte_pairs.BytePairs(ranks))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_long_word_with_many_equal_pairs(ranks):
+    for word in (b"abab" * 30, b"aaaaaaa", b"x", "中文中文中".encode()):
+        parts = byte_pairs.merge(word, ranks)
+        assert b"".join(parts) == word
+        assert all(a + b not in ranks for a, b in zip(parts, parts[1:]))
