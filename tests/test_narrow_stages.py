@@ -42,3 +42,11 @@ def test_the_sweep_writes_no_user_effects_for_all_penalties(spark, folder):
     tuned = st.tuned_effects
     row = jobs.prediction_errors(spark, folder).first()
     assert tuned.lams == (st.best_lam,) and row["rmse"] == pytest.approx(st.best["rmse"])
+
+
+def test_the_split_is_checked_without_texts(spark, folder, monkeypatch):
+    seen = []
+    check = jobs.sp.coverage_violations
+    monkeypatch.setattr(jobs.sp, "coverage_violations", lambda *tables: seen.extend(tables) or check(*tables))
+    assert {r.violations for r in jobs.split_coverage_check(spark, folder).collect()} == {0}
+    assert len(seen) == 2 and not any({"title", "genres"} & set(t.columns) for t in seen)
