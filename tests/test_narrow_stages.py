@@ -50,3 +50,18 @@ def test_the_split_is_checked_without_texts(spark, folder, monkeypatch):
     monkeypatch.setattr(jobs.sp, "coverage_violations", lambda *tables: seen.extend(tables) or check(*tables))
     assert {r.violations for r in jobs.split_coverage_check(spark, folder).collect()} == {0}
     assert len(seen) == 2 and not any({"title", "genres"} & set(t.columns) for t in seen)
+
+
+def test_preferences_shuffle_ratings_only_while_they_hold_numbers(spark, folder, monkeypatch):
+    plans = []
+    sums = jobs.genre_preferences
+
+    def planned(*args):
+        liked = sums(*args)
+        plans.append(liked._jdf.queryExecution().executedPlan().toString())
+        return liked
+
+    monkeypatch.setattr(jobs, "genre_preferences", planned)
+    assert jobs.user_genre_preferences(spark, folder).count() > 0
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_COL" in shuffles[0]
