@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratingkit.operators import history, quality, tastes, variants
@@ -88,3 +89,11 @@ def test_segments_are_as_tight_as_any_division(spark):
     least = min(cost(dict(zip(users, d))) for d in itertools.product(range(3), repeat=len(users)) if len(set(d)) == 3)
     assert len(set(found.values())) == 3
     assert cost(found) <= 1.1 * least
+
+
+def test_segments_are_found_without_caching_the_table(spark, monkeypatch):
+    vectors, _ = tastes.preference_vectors(spark.createDataFrame([(u, "A", float(u % 2)) for u in range(8)], "userId int, tag string, preference double"))
+    # A cached table is decoded again in every iteration.
+    monkeypatch.setattr(type(vectors), "persist", lambda self, *level: pytest.fail("the table was cached"))
+    found = {r.userId: r.segment for r in tastes.segment_users(vectors, 2).transform(vectors).collect()}
+    assert len({found[u] for u in (0, 2, 4, 6)}) == 1 and found[0] != found[1]
