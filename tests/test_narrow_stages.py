@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from ratingkit.operators import effects as fx
+from ratingkit.operators import evaluation as ev
 from ratingkit.operators.enrich import ENRICHED_COLUMNS
 from ratingkit.plans import jobs, store
 from ratingkit.plans.study import study_for
@@ -65,3 +67,33 @@ def test_preferences_shuffle_ratings_only_while_they_hold_numbers(spark, folder,
     assert jobs.user_genre_preferences(spark, folder).count() > 0
     shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 1 and "REPARTITION_BY_COL" in shuffles[0]
+
+
+def test_the_sweep_sums_up_kinds_of_movies_whatever_the_batches(spark, folder, monkeypatch):
+    st = study_for(spark, folder)
+    train, validation = st.part_records("train"), st.part_records("validation")
+    tables = {}
+
+    def keep(df, name):
+        tables[name] = df
+        return df
+
+    monkeypatch.setattr("ratingkit.operators.penalties.ROWS_AT_ONCE", 7)
+    lams = (0.0, 1.5, 4.0)
+    rmse = {r.lam: r.rmse for r in ev.lambda_sweep(train, validation, st.mu, lams, persist=keep, movies=st.movies).collect()}
+    # No table has a column per penalty, and one row per kind is summed up, not one per movie.
+    assert list(tables) == ["movie"] and "v0" not in tables["movie"].columns
+    assert tables["movie"].select("kind").distinct().count() == tables["movie"].select("genres", "movieYear").distinct().count()
+    for lam in lams:
+        model = fx.fit_sequential(train, st.mu, (lam,), movies=st.movies)
+        assert rmse[lam] == pytest.approx(ev.score(ev.predict(validation, model, movies=st.movies), copies="copies").first().rmse)
+
+
+def test_a_stranger_or_an_unknown_movie_leaves_the_sweep_without_scores(spark, folder):
+    st = study_for(spark, folder)
+    train, validation = st.part_records("train"), st.part_records("validation")
+    for user, movie in ((999, 1), (1, 999)):
+        more = spark.createDataFrame([(user, movie, 4.0, 0, "validation", 1)], validation.select(
+            "userId", "movieId", "rating", "timestamp", "split", "copies").schema)
+        rows = ev.lambda_sweep(train, validation.unionByName(more), st.mu, (1.0, 2.0), movies=st.movies).collect()
+        assert [tuple(r) for r in rows] == [(1.0, None), (2.0, None)]
